@@ -464,3 +464,87 @@ def association_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = CT.head_levels(crosstab(spark, data_dir), ["cohort"])
     return CT.with_residuals(kept, ["cohort"]).select(
         "cohort", CT.ROW, CT.COL, CT.OBS, "expected", "residual", "band")
+
+
+# ---------------------------------------------------------------- raw extracts
+
+def _lines(spark, data_dir):
+    from cohortlens.sources.tables import EXTRACT_LINES
+    return read_table(spark, data_dir, EXTRACT_LINES)
+
+
+def _ingest(spark, data_dir, layout, job):
+    from cohortlens.sources import extracts as X
+    from cohortlens.sources.storage import job_dir
+    good, _ = X.write_ingest(spark, _lines(spark, data_dir), layout, job_dir(spark, job))
+    return X.read_ingested(spark, good, layout)
+
+
+def history_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the good history extract lines, written by cohort and read back.
+
+    Bad lines are written to the job's quarantine table.
+    """
+    from cohortlens.sources.extracts import HISTORY_LAYOUT
+    return _ingest(spark, data_dir, HISTORY_LAYOUT, "history_extract")
+
+
+def orientation_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the good orientation extract lines, written by cohort and read back."""
+    from cohortlens.sources.extracts import ORIENTATION_LAYOUT
+    return _ingest(spark, data_dir, ORIENTATION_LAYOUT, "orientation_extract")
+
+
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract line that fails validation, with the reason."""
+    from cohortlens.sources.extracts import quarantine
+    return quarantine(_lines(spark, data_dir))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history extract lines read leniently by header, nothing rejected."""
+    from cohortlens.sources.extracts import HISTORY_LAYOUT, lenient_scan
+    return lenient_scan(_lines(spark, data_dir), HISTORY_LAYOUT)
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+def cohort_retention_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study: writes snapshot, joined and report tables; returns the report.
+
+    Each cohort is tested against its own baseline.
+    """
+    from cohortlens.plans.study import run_study
+    from cohortlens.sources.storage import job_dir
+    _, report = run_study(spark, load_inputs(spark, data_dir), job_dir(spark, "retention_study"))
+    return report
+
+
+def labelled_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled entry snapshot written as header CSV per cohort and read back."""
+    from cohortlens.plans.study import export_snapshot_csv
+    from cohortlens.sources.storage import job_dir
+    return export_snapshot_csv(load_inputs(spark, data_dir), job_dir(spark, "snapshot_csv"))
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-joined snapshot written as header CSV per cohort and read back."""
+    from cohortlens.plans.study import export_joined_csv
+    from cohortlens.sources.storage import job_dir
+    return export_joined_csv(load_inputs(spark, data_dir), job_dir(spark, "joined_csv"))
+
+
+def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, rows in and out of the snapshot-to-roster join, misses and repeated keys."""
+    from cohortlens.plans.study import join_audit as audit
+    inputs, plan = _plan(spark, data_dir)
+    return audit(plan.snapshot_w, inputs.roster, inputs.spec)
+
+
+def orientation_independence_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, test of flag by session code in the raw roster; writes the cell table."""
+    from cohortlens.plans.study import roster_independence_study
+    from cohortlens.sources.storage import job_dir
+    _, tests = roster_independence_study(read_table(spark, data_dir, ROSTER),
+                                         job_dir(spark, "roster_independence"))
+    return tests
