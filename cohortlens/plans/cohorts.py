@@ -112,7 +112,14 @@ def student_profile(rows: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> D
     * ``first_fall``, ``target_term``: earliest Fall term and the term one year on;
     * ``return_rows``: rows in exactly the target term, NULL without a target.
     """
-    cells = reduced_terms(rows, rules)
+    return profile_from_cells(reduced_terms(rows, rules), rules)
+
+
+def profile_from_cells(cells: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
+    """The student profile from reduced counts (see ``reduced_terms``).
+
+    Extra grouping columns in ``cells`` are allowed; every count is a sum of ``n``.
+    """
     w = Window.partitionBy(*KEYS)
     cells = cells.withColumns(
         {
