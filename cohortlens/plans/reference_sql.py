@@ -306,3 +306,237 @@ GROUP_COUNT = _with(SNAPSHOT, """SELECT cohort, group_name, outcome, CAST(count(
 INDEPENDENCE_TEST = _with(CROSSTAB, _independence("grid"))
 
 CROSSTAB_COMPLETE = _with(CROSSTAB, "SELECT cohort, row_level, col_level, observed FROM grid")
+
+# ---------------------------------------------------------------- single-table operations
+
+_HISTORY_COLS = ("student_id, cohort, admit_type, admit_term, term, term_name, quarters, "
+                 "major_desc, extracted_at")
+
+FILTER_SENTINEL = f"""SELECT {_HISTORY_COLS} FROM enrollment_history
+WHERE admit_type IS NOT NULL AND admit_type <> '.'
+"""
+
+FILTER_NOT_IN = f"""SELECT {_HISTORY_COLS} FROM enrollment_history h
+WHERE h.admit_term IS NULL OR NOT EXISTS (
+  SELECT 1 FROM cohort_spec s WHERE s.cohort = h.cohort AND list_contains(s.admit_terms, h.admit_term))
+"""
+
+FILTER_COMPARE = f"""SELECT {", ".join("h." + c for c in _HISTORY_COLS.split(", "))}
+FROM enrollment_history h JOIN cohort_spec s ON s.cohort = h.cohort
+WHERE h.quarters = 1 AND h.term = s.entry_term
+"""
+
+FILTER_IN = """SELECT o.student_id, o.cohort, o.admit_term, o.admit_type, o.group_name, o.group_code,
+       o.dta_flag, o.session_date
+FROM orientation_roster o JOIN cohort_spec s ON s.cohort = o.cohort
+WHERE o.cohort = 1149 AND list_contains(s.levels, o.group_name)
+"""
+
+PROJECT = """SELECT student_id, admit_term, admit_type, group_name, group_code, dta_flag
+FROM orientation_roster
+"""
+
+DERIVE_COLUMNS = """SELECT student_id, cohort, term, CAST(term % 10 AS INTEGER) AS season_digit,
+       CAST(1900 + term // 10 AS INTEGER) AS code_year, term + 10 AS next_year_term,
+       term % 10 = 9 AS is_fall
+FROM enrollment_history
+"""
+
+SPLIT_COLUMNS = """SELECT student_id, term, term_name, string_split(term_name, ' ')[1] AS name1,
+       string_split(term_name, ' ')[2] AS name2
+FROM enrollment_history
+"""
+
+REGEX_MATCH = """SELECT student_id, term, term_name,
+       coalesce(regexp_matches(term_name, 'Spring|Winter|Summer'), false) AS off_season
+FROM enrollment_history
+"""
+
+LENIENT_CAST = """SELECT student_id, term, string_split(term_name, ' ')[2] AS name2,
+       TRY_CAST(string_split(term_name, ' ')[2] AS DOUBLE) AS year_num,
+       TRY_CAST(trunc(TRY_CAST(string_split(term_name, ' ')[2] AS DOUBLE)) AS INTEGER) AS year_int
+FROM enrollment_history
+"""
+
+CATEGORICAL_LEVELS = """SELECT o.student_id, o.group_name,
+       CASE WHEN list_contains(s.levels, o.group_name) THEN o.group_name END AS level,
+       CASE WHEN list_contains(s.levels, o.group_name)
+            THEN CAST(list_position(s.levels, o.group_name) AS INTEGER) END AS position
+FROM orientation_roster o JOIN cohort_spec s ON s.cohort = o.cohort
+WHERE o.cohort = 1149
+"""
+
+# ---------------------------------------------------------------- joins and selections
+
+LEFT_JOIN = _with(PROFILE, """SELECT y.cohort, y.student_id, y.term, y.season, y.academic_year,
+  m.first_year FROM years y LEFT JOIN minyr m ON m.cohort = y.cohort AND m.student_id = y.student_id""")
+
+LEFT_JOIN_CHAIN = _with(PROFILE, """SELECT cohort, student_id, max_quarters, first_year_terms, returned
+  FROM chain""")
+
+ROWS_AT_GROUP_MAX = _with(PROFILE, """SELECT y.cohort, y.student_id, y.term, y.term_name, y.quarters
+  FROM years y JOIN top t ON t.cohort = y.cohort AND t.student_id = y.student_id
+  WHERE y.quarters = t.max_quarters""")
+
+ROW_AT_GROUP_MIN_YEARS = _with(PROFILE, """SELECT cohort, student_id, first_year AS academic_year
+  FROM minyr""")
+
+NULL_LOGIC = _with(PROFILE, """SELECT cohort, student_id, status IS NULL AS unlabelled,
+  (NOT returned) AND max_quarters <= 3 AS short_no_return,
+  first_year_terms >= 3 AS full_first_year FROM status""")
+
+COHORT_STATUS_SUMMARY = _with(PROFILE, """SELECT cohort, status, outcome,
+  CAST(count(*) AS BIGINT) AS students,
+  count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share
+  FROM status GROUP BY cohort, status, outcome""")
+
+IF_ELSE = _with(SNAPSHOT, """SELECT cohort, student_id, group_name,
+  CASE WHEN group_name = 'No Session ' THEN 'No' WHEN group_name IS NOT NULL THEN 'Yes' END
+    AS attended FROM joined""")
+
+SHARE_OF_TOTAL = _with(SNAPSHOT, """SELECT cohort, outcome, CAST(count(*) AS BIGINT) AS n,
+  CAST(sum(count(*)) OVER (PARTITION BY cohort) AS BIGINT) AS total,
+  count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share
+  FROM joined GROUP BY cohort, outcome""")
+
+# ---------------------------------------------------------------- report pieces
+
+PIVOT_COUNTS = _with(SNAPSHOT, """SELECT j.cohort, j.group_name,
+  CAST(sum(CASE WHEN j.outcome = 'Retained' THEN 1 END) AS BIGINT) AS retained,
+  CAST(sum(CASE WHEN j.outcome = 'Drop/Trans/Stop' THEN 1 END) AS BIGINT) AS not_retained,
+  CAST(sum(CASE WHEN j.outcome IS NULL THEN 1 END) AS BIGINT) AS unlabelled
+  FROM joined j JOIN cohort_spec sp ON sp.cohort = j.cohort
+  WHERE j.academic_year = sp.report_year
+    AND (sp.levels IS NULL OR coalesce(list_contains(sp.levels, j.group_name), false))
+  GROUP BY j.cohort, j.group_name""")
+
+FILL_NULL = _with(SNAPSHOT, """SELECT j.cohort, j.group_name,
+  CAST(coalesce(sum(CASE WHEN j.outcome = 'Retained' THEN 1 END), 0) AS BIGINT) AS retained,
+  CAST(coalesce(sum(CASE WHEN j.outcome = 'Drop/Trans/Stop' THEN 1 END), 0) AS BIGINT)
+    AS not_retained,
+  CAST(coalesce(sum(CASE WHEN j.outcome IS NULL THEN 1 END), 0) AS BIGINT) AS unlabelled
+  FROM joined j JOIN cohort_spec sp ON sp.cohort = j.cohort
+  WHERE j.academic_year = sp.report_year
+    AND (sp.levels IS NULL OR coalesce(list_contains(sp.levels, j.group_name), false))
+  GROUP BY j.cohort, j.group_name""")
+
+PERCENT_LABEL = _with(REPORT, """SELECT cohort, group_name, retained, total, percent_retained
+  FROM totals""")
+
+SCALAR_LOOKUP = _with(REPORT, """SELECT cohort, group_name, total, p_retained, p_not_retained
+  FROM expected_fixed""")
+
+ARITHMETIC = _with(REPORT, """SELECT cohort, group_name,
+  retained - expected_retained AS dev_retained,
+  not_retained - expected_not_retained AS dev_not_retained,
+  pow(retained - expected_retained, 2) AS sq_retained,
+  pow(not_retained - expected_not_retained, 2) AS sq_not_retained FROM expected_own""")
+
+ROUND_DIGITS = _with(REPORT, "SELECT cohort, group_name, p_raw, p_value FROM report_own")
+
+ORDER_BY_LEVELS = _with(REPORT, f"""SELECT r.cohort,
+  CAST(row_number() OVER (PARTITION BY r.cohort ORDER BY
+       CASE WHEN list_contains(sp.levels, r.group_name)
+            THEN list_position(sp.levels, r.group_name) END NULLS LAST,
+       r.group_name NULLS LAST) AS INTEGER) AS position,
+  r.group_name, r.retained, r.not_retained, r.total, r.percent_retained,
+  {_STARS.replace('p_value', 'r.p_value')} AS significance
+  FROM report_own r JOIN cohort_spec sp ON sp.cohort = r.cohort""")
+
+JOIN_AUDIT = "WITH " + SNAPSHOT.strip() + """,
+right_keys AS (
+  SELECT cohort, student_id, admit_term, admit_type, count(*) AS copies
+  FROM orientation_roster GROUP BY ALL
+),
+left_keys AS (
+  SELECT cohort, student_id, admit_term, admit_type, count(*) AS rows
+  FROM snapshot GROUP BY ALL
+),
+audit_left AS (
+  SELECT l.cohort, sum(l.rows) AS rows_in, sum(l.rows * coalesce(r.copies, 1)) AS rows_out,
+         sum(CASE WHEN r.copies IS NULL THEN l.rows ELSE 0 END) AS unmatched
+  FROM left_keys l LEFT JOIN right_keys r
+    ON r.cohort = l.cohort AND r.student_id = l.student_id
+   AND r.admit_term IS NOT DISTINCT FROM l.admit_term
+   AND r.admit_type IS NOT DISTINCT FROM l.admit_type
+  GROUP BY l.cohort
+),
+orphans AS (
+  SELECT r.* FROM right_keys r WHERE NOT EXISTS (
+    SELECT 1 FROM left_keys l WHERE l.cohort = r.cohort AND l.student_id = r.student_id
+      AND l.admit_term IS NOT DISTINCT FROM r.admit_term
+      AND l.admit_type IS NOT DISTINCT FROM r.admit_type)
+),
+audit_right AS (
+  SELECT cohort, count(*) FILTER (WHERE copies > 1) AS duplicate_keys FROM right_keys GROUP BY cohort
+),
+audit_orphans AS (SELECT cohort, count(*) AS orphan_keys FROM orphans GROUP BY cohort)
+SELECT s.cohort, CAST(coalesce(a.rows_in, 0) AS BIGINT) AS rows_in,
+       CAST(coalesce(a.rows_out, 0) AS BIGINT) AS rows_out,
+       CAST(coalesce(a.unmatched, 0) AS BIGINT) AS unmatched,
+       CAST(coalesce(b.duplicate_keys, 0) AS BIGINT) AS duplicate_keys,
+       CAST(coalesce(o.orphan_keys, 0) AS BIGINT) AS orphan_keys
+FROM cohort_spec s LEFT JOIN audit_left a ON a.cohort = s.cohort
+LEFT JOIN audit_right b ON b.cohort = s.cohort
+LEFT JOIN audit_orphans o ON o.cohort = s.cohort
+"""
+
+# ---------------------------------------------------------------- contingency tables
+
+CROSSTAB_TRANSPOSE = _with(CROSSTAB, """SELECT cohort, col_level AS row_level, row_level AS col_level,
+  observed FROM grid""")
+
+_HEAD = CROSSTAB + """,
+head AS (
+  SELECT g.* FROM grid g
+  WHERE (SELECT count(*) FROM row_levels r
+         WHERE r.cohort = g.cohort AND r.row_level < g.row_level) < 6
+)"""
+
+HEAD_LEVELS = _with(_HEAD, "SELECT cohort, row_level, col_level, observed FROM head")
+
+CELL_MAGNITUDES = _with(CROSSTAB, """SELECT cohort, col_level AS row_level, row_level AS col_level,
+  observed, CAST(observed AS DOUBLE) / max(observed) OVER (PARTITION BY cohort) AS relative_size
+  FROM grid""")
+
+ASSOCIATION_RESIDUALS = _with(_HEAD + """,
+head_margins AS (
+  SELECT h.*,
+         CAST(sum(observed) OVER (PARTITION BY cohort, row_level) AS DOUBLE)
+           * sum(observed) OVER (PARTITION BY cohort, col_level)
+           / sum(observed) OVER (PARTITION BY cohort) AS expected
+  FROM head h
+),
+head_residuals AS (
+  SELECT m.*, CASE WHEN m.expected > 0
+                   THEN (m.observed - m.expected) / sqrt(m.expected) END AS residual
+  FROM head_margins m
+)""", """SELECT cohort, row_level, col_level, observed, expected, residual,
+  CASE WHEN residual > 4 THEN '+4' WHEN residual > 2 THEN '+2' WHEN residual < -4 THEN '-4'
+       WHEN residual < -2 THEN '-2' ELSE '0' END AS band
+  FROM head_residuals""")
+
+SESSION_OUTCOME_INDEPENDENCE = "WITH " + SNAPSHOT.strip() + """,
+so_cells AS (
+  SELECT j.cohort, j.outcome AS row_level, j.group_name AS col_level,
+         CAST(count(*) AS BIGINT) AS observed
+  FROM joined j JOIN cohort_spec sp ON sp.cohort = j.cohort
+  WHERE j.academic_year = sp.report_year AND j.outcome IS NOT NULL AND j.group_name IS NOT NULL
+  GROUP BY ALL
+),
+so_rows AS (SELECT DISTINCT cohort, row_level FROM so_cells),
+so_cols AS (SELECT DISTINCT cohort, col_level FROM so_cells),
+so_grid AS (
+  SELECT r.cohort, r.row_level, c.col_level, coalesce(f.observed, 0) AS observed
+  FROM so_rows r JOIN so_cols c ON c.cohort = r.cohort
+  LEFT JOIN so_cells f ON f.cohort = r.cohort AND f.row_level = r.row_level
+                      AND f.col_level = c.col_level
+)""" + _independence("so_grid") + "\n"
+
+# Queries whose rows equal another query's rows.
+ORIENTATION_INDEPENDENCE_STUDY = INDEPENDENCE_TEST
+CSV_SINK = ATTACH_EXPOSURE
+LABELLED_SNAPSHOT_EXPORT = ENTRY_SNAPSHOT
+COHORT_RETENTION_STUDY = MULTI_COHORT_REPORT
+STREAMING_COHORT_REPORT = MULTI_COHORT_REPORT
+STREAMING_RETENTION_STATUS = RETENTION_OUTCOME

@@ -33,6 +33,40 @@ CASES = [
     (runs.retention_report, S.RETENTION_REPORT),
     (runs.independence_test, S.INDEPENDENCE_TEST),
     (runs.crosstab, S.CROSSTAB_COMPLETE),
+    (runs.filter_sentinel, S.FILTER_SENTINEL),
+    (runs.filter_not_in, S.FILTER_NOT_IN),
+    (runs.filter_compare, S.FILTER_COMPARE),
+    (runs.filter_in, S.FILTER_IN),
+    (runs.project, S.PROJECT),
+    (runs.derive_columns, S.DERIVE_COLUMNS),
+    (runs.split_columns, S.SPLIT_COLUMNS),
+    (runs.regex_match, S.REGEX_MATCH),
+    (runs.lenient_cast, S.LENIENT_CAST),
+    (runs.categorical_levels, S.CATEGORICAL_LEVELS),
+    (runs.left_join, S.LEFT_JOIN),
+    (runs.left_join_chain, S.LEFT_JOIN_CHAIN),
+    (runs.rows_at_group_max, S.ROWS_AT_GROUP_MAX),
+    (runs.null_logic, S.NULL_LOGIC),
+    (runs.cohort_status_summary, S.COHORT_STATUS_SUMMARY),
+    (runs.if_else_attended, S.IF_ELSE),
+    (runs.share_of_total, S.SHARE_OF_TOTAL),
+    (runs.pivot_counts, S.PIVOT_COUNTS),
+    (runs.fill_null, S.FILL_NULL),
+    (runs.percent_label, S.PERCENT_LABEL),
+    (runs.scalar_lookup, S.SCALAR_LOOKUP),
+    (runs.arithmetic, S.ARITHMETIC),
+    (runs.round_digits, S.ROUND_DIGITS),
+    (runs.order_by_levels, S.ORDER_BY_LEVELS),
+    (runs.join_audit, S.JOIN_AUDIT),
+    (runs.crosstab_transpose, S.CROSSTAB_TRANSPOSE),
+    (runs.head_levels, S.HEAD_LEVELS),
+    (runs.cell_magnitudes, S.CELL_MAGNITUDES),
+    (runs.association_residuals, S.ASSOCIATION_RESIDUALS),
+    (runs.session_outcome_independence, S.SESSION_OUTCOME_INDEPENDENCE),
+    (runs.orientation_independence_study, S.ORIENTATION_INDEPENDENCE_STUDY),
+    (runs.csv_sink, S.CSV_SINK),
+    (runs.labelled_snapshot_export, S.LABELLED_SNAPSHOT_EXPORT),
+    (runs.cohort_retention_study, S.COHORT_RETENTION_STUDY),
 ]
 
 
