@@ -62,8 +62,8 @@ class CohortSpec:
         return F.broadcast(df) if self.bounded else df
 
     def admit_terms(self) -> DataFrame:
-        """(cohort, admit_term) pairs accepted by each cohort."""
-        df = self.df.select("cohort", F.explode("admit_terms").alias("admit_term")).distinct()
+        """(cohort, admit_term) pairs accepted by each cohort (for semi and anti joins)."""
+        df = self.df.select("cohort", F.explode("admit_terms").alias("admit_term"))
         return F.broadcast(df) if self.bounded else df
 
 

@@ -84,8 +84,8 @@ def history_rows():
     return rows
 
 
-@pytest.fixture(scope="module")
-def fixture_a(spark):
+def build_fixture_a(spark):
+    """History, roster, and the specification with and without declared levels."""
     history = spark.createDataFrame(history_rows(), HISTORY_DDL)
     roster = spark.createDataFrame(
         [(sid, 1149, 1149, "TR", g, "W01", "Y", None) for sid, g in ROSTER], ROSTER_DDL)
@@ -97,6 +97,11 @@ def fixture_a(spark):
     return history, roster, spec(LEVELS), spec(None)
 
 
+@pytest.fixture(scope="module")
+def fixture_a(spark):
+    return build_fixture_a(spark)
+
+
 def test_status_rules(fixture_a):
     history, _, spec, _ = fixture_a
     plan = C.build(history, spec)
