@@ -44,9 +44,23 @@ def name_piece(term_name: Column | str, index: int) -> Column:
     return F.get(name_pieces(term_name), index)
 
 
+def mentions_off_season(term_name: Column | str) -> Column:
+    """Whether the name contains Spring, Winter or Summer (case-sensitive); NULL for NULL.
+
+    Plain substring tests, equivalent to matching ``OFF_SEASON_PATTERN``
+    without running a regular expression per row.
+    """
+    c = _col(term_name)
+    tests = [c.contains(name) for name in OFF_SEASON_PATTERN.split("|")]
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
+
+
 def off_season(term_name: Column | str) -> Column:
     """True when the name mentions Spring, Winter or Summer; false for NULL names."""
-    return F.coalesce(_col(term_name).rlike(OFF_SEASON_PATTERN), F.lit(False))
+    return F.coalesce(mentions_off_season(term_name), F.lit(False))
 
 
 def whole_number(text: Column | str) -> Column:
@@ -65,19 +79,28 @@ def truncate_to_int(x: Column | str) -> Column:
 
 
 def season(term_name: Column | str) -> Column:
-    """First piece of the term name, as written (no trimming or case change)."""
-    return name_piece(term_name, 0)
+    """First piece of the term name, as written (no trimming or case change).
+
+    Same as piece 0 of ``name_pieces``, without building the array.
+    """
+    return F.substring_index(_col(term_name), " ", 1)
+
+
+def second_piece(term_name: Column | str) -> Column:
+    """Piece 1 of ``name_pieces`` without building the array; NULL without a space."""
+    c = _col(term_name)
+    return F.when(F.instr(c, " ") > 0, F.substring_index(F.substring_index(c, " ", 2), " ", -1))
 
 
 def calendar_year(term_name: Column | str) -> Column:
     """Second piece of the term name read as a whole number."""
-    return whole_number(name_piece(term_name, 1))
+    return whole_number(second_piece(term_name))
 
 
 def academic_year(term_name: Column | str) -> Column:
     """Calendar year, minus one for Winter, Spring and Summer terms."""
     year = calendar_year(term_name)
-    return F.when(_col(term_name).rlike(OFF_SEASON_PATTERN), year - 1).otherwise(year)
+    return F.when(mentions_off_season(term_name), year - 1).otherwise(year)
 
 
 def season_digit(term: Column | str) -> Column:

@@ -5,18 +5,22 @@ cohort's extract.
 
 Plan shape
 ----------
-The per-student profile needs, for each student, a few extremes (highest
-quarter counter, earliest academic year, earliest Fall term) and counts of
-rows *at* those extremes.  A window over each student's raw rows would put a
-hot student (one placeholder id may hold a large share of all rows) into a
-single task.  Instead:
-
-1. rows are reduced to ``(cohort, student_id, term, quarters, academic_year,
-   counted, anchor) -> n`` with a partial aggregation, combined map-side, so
-   repeats and hot students shrink before the shuffle; the reduced group of
-   any student is bounded by the domain of terms and counters;
-2. one shuffle on ``(cohort, student_id)`` then feeds a window for the
-   extremes and an aggregation for the counts, both on the same partitioning.
+The per-student profile needs a few extremes per student (highest quarter
+counter, earliest academic year, earliest Fall term) and counts of rows *at*
+those extremes.  A window over each student's raw rows would put a hot
+student (one placeholder id may hold a large share of all rows) into a single
+task.  Instead the history is scanned once and:
+
+1. rows are reduced to counts per student and distinct cell (term, counter,
+   academic year, season class, and for entry-term rows the admit term, admit
+   type and term name) with an aggregation Spark combines map-side, so
+   repeats and hot students shrink before the shuffle; a student's cells are
+   bounded by the domain of terms and counters;
+2. one shuffle on ``(cohort, student_id)`` feeds two window passes over the
+   reduced cells, which put every label on every cell of the student;
+3. the profile (one row per student) and the entry snapshot (the entry-term
+   cells) both come out of that partitioned stage, so the snapshot needs no
+   second scan and no join.
 
 Rows are never multiplied inside the plan.  The study's joins multiply a
 student's entry row by ties and repeated return rows; that multiplicity is
@@ -85,74 +89,124 @@ def with_academic_year(rows: DataFrame, term_name: str = "term_name") -> DataFra
     )
 
 
-def reduced_terms(rows: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
-    """Per student, the count of rows per distinct (term, counter, year, season class).
+CELL_KEYS = KEYS + ["term", "quarters", "academic_year", "counted", "anchor", "entry",
+                    "entry_admit_type", "entry_admit_term", "entry_term_name"]
 
-    This is the only pass over raw rows; Spark combines it map-side.
+
+def marked_rows(rows: DataFrame, spec: CohortSpec, rules: RetentionRules = DEFAULT_RULES
+                ) -> DataFrame:
+    """Eligible rows with academic years, reduced to the attributes the rules read.
+
+    ``counted``: a non-Summer season (first-year terms); ``anchor``: a Fall
+    term (the return target); ``entry``: the row is at the cohort's entry term
+    with a counter of one, in which case its admit term, admit type and term
+    name are kept for the snapshot (they are NULL on other rows, so they add
+    no distinct values there).
     """
-    counted = F.coalesce(
-        F.col("season").isNotNull() & (F.col("season") != rules.skipped_season), F.lit(False)
-    )
-    anchor = F.coalesce(F.col("season") == rules.anchor_season, F.lit(False))
-    return rows.groupBy(
+    entry_term = spec.side("cohort", F.col("entry_term").alias("__entry_term"))
+    is_entry = F.coalesce((F.col("quarters") == 1) & (F.col("term") == F.col("__entry_term")),
+                          F.lit(False))
+    season = F.col("season")
+    return rows.join(entry_term, "cohort", "left").select(
         *KEYS, "term", "quarters", "academic_year",
-        counted.alias("counted"), anchor.alias("anchor"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+        F.coalesce(season.isNotNull() & (season != rules.skipped_season), F.lit(False))
+        .alias("counted"),
+        F.coalesce(season == rules.anchor_season, F.lit(False)).alias("anchor"),
+        is_entry.alias("entry"),
+        F.when(is_entry, F.col("admit_type")).alias("entry_admit_type"),
+        F.when(is_entry, F.col("admit_term")).alias("entry_admit_term"),
+        F.when(is_entry, F.col("term_name")).alias("entry_term_name"),
+    )
 
 
-def student_profile(rows: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
-    """One row per student with the pieces of the retention rules.
+def cell_counts(marked: DataFrame) -> DataFrame:
+    """Count of rows per student and distinct cell; the only pass over raw rows.
 
-    ``rows`` are eligible rows with academic years.  Columns:
+    Spark combines this aggregation map-side, so repeated rows and hot
+    students shrink before the shuffle.  A student's cells are bounded by the
+    domain of terms and counters, whatever the number of raw rows.
+    """
+    return marked.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def labelled_cells(cells: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
+    """Add each student's profile and labels to every one of their cells.
+
+    One shuffle on ``(cohort, student_id)`` feeds two window passes over the
+    reduced cells: extremes first (highest counter, earliest academic year,
+    earliest Fall), then the counts at those extremes.  Columns added:
 
     * ``complete``: no NULL quarter counter (only such students are profiled);
     * ``max_quarters``, ``tie_rows``: highest counter and rows holding it;
     * ``first_year``: earliest academic year, Summer rows included;
     * ``first_year_terms``: non-Summer rows in that year, NULL when none;
     * ``first_fall``, ``target_term``: earliest Fall term and the term one year on;
-    * ``return_rows``: rows in exactly the target term, NULL without a target.
-    """
-    return profile_from_cells(reduced_terms(rows, rules), rules)
-
-
-def profile_from_cells(cells: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
-    """The student profile from reduced counts (see ``reduced_terms``).
-
-    Extra grouping columns in ``cells`` are allowed; every count is a sum of ``n``.
+    * ``return_rows``: rows in exactly the target term, NULL without a target;
+    * ``returned``, ``multiplicity``, ``status``, ``outcome`` for profiled
+      students (NULL otherwise).
     """
     w = Window.partitionBy(*KEYS)
-    cells = cells.withColumns(
+    n = F.col("n")
+    first = cells.withColumns(
         {
+            "__nulls": F.sum(F.when(F.col("quarters").isNull(), n).otherwise(0)).over(w),
             "max_quarters": F.max("quarters").over(w),
             "first_year": F.min("academic_year").over(w),
             "first_fall": F.min(F.when(F.col("anchor"), F.col("term"))).over(w),
         }
     )
     target = F.col("first_fall") + rules.return_offset
-    profile = cells.groupBy(*KEYS).agg(
-        (F.sum(F.when(F.col("quarters").isNull(), F.col("n")).otherwise(0)) == 0).alias("complete"),
-        F.max("max_quarters").alias("max_quarters"),
-        F.sum(F.when(F.col("quarters") == F.col("max_quarters"), F.col("n")).otherwise(0))
-        .alias("tie_rows"),
-        F.max("first_year").alias("first_year"),
-        F.sum(
-            F.when(F.col("counted") & (F.col("academic_year") == F.col("first_year")), F.col("n"))
-            .otherwise(0)
-        ).alias("_fyt"),
-        F.max("first_fall").alias("first_fall"),
-        F.sum(F.when(F.col("term") == target, F.col("n")).otherwise(0)).alias("_ret"),
+    second = first.withColumns(
+        {
+            "__ties": F.sum(F.when(F.col("quarters") == F.col("max_quarters"), n).otherwise(0))
+            .over(w),
+            "__fyt": F.sum(
+                F.when(F.col("counted") & (F.col("academic_year") == F.col("first_year")), n)
+                .otherwise(0)
+            ).over(w),
+            "__ret": F.sum(F.when(F.col("term") == target, n).otherwise(0)).over(w),
+        }
     )
-    return profile.select(
-        *KEYS,
-        "complete",
-        "max_quarters",
-        F.col("tie_rows").cast("long").alias("tie_rows"),
-        "first_year",
-        F.when(F.col("_fyt") > 0, F.col("_fyt")).cast("long").alias("first_year_terms"),
-        "first_fall",
-        (F.col("first_fall") + rules.return_offset).alias("target_term"),
-        F.when(F.col("first_fall").isNotNull(), F.col("_ret")).cast("long").alias("return_rows"),
+    complete = F.col("__nulls") == 0
+    ret_rows = F.when(F.col("first_fall").isNotNull(), F.col("__ret")).cast("long")
+    labelled = second.withColumns(
+        {
+            "complete": complete,
+            "tie_rows": F.col("__ties").cast("long"),
+            "first_year_terms": F.when(F.col("__fyt") > 0, F.col("__fyt")).cast("long"),
+            "target_term": target,
+            "return_rows": ret_rows,
+        }
+    ).withColumns(
+        {
+            "returned": F.when(complete, F.coalesce(F.col("return_rows"), F.lit(0)) > 0),
+            "multiplicity": F.when(
+                complete,
+                F.col("tie_rows") * F.greatest(F.lit(1), F.coalesce(F.col("return_rows"),
+                                                                    F.lit(0))),
+            ).cast("long"),
+        }
     )
+    return labelled.withColumns(
+        {
+            "status": F.when(complete, status_expr("returned", "max_quarters",
+                                                   "first_year_terms", rules)),
+            "outcome": F.when(complete, outcome_expr("returned", "first_year_terms")),
+        }
+    ).drop("__nulls", "__ties", "__fyt", "__ret")
+
+
+PROFILE_COLUMNS = ["complete", "max_quarters", "tie_rows", "first_year", "first_year_terms",
+                   "first_fall", "target_term", "return_rows", "returned", "multiplicity",
+                   "status", "outcome"]
+
+
+def student_profile(labelled: DataFrame) -> DataFrame:
+    """One row per student from labelled cells (constant per student, so any row will do).
+
+    The input is already partitioned by student, so this aggregation adds no shuffle.
+    """
+    return labelled.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in PROFILE_COLUMNS])
 
 
 def status_expr(returned, max_quarters, first_year_terms, rules: RetentionRules = DEFAULT_RULES):
@@ -172,24 +226,13 @@ def outcome_expr(returned, first_year_terms):
     return F.when(~r, NOT_RETAINED).when(r & fyt.isNotNull(), RETAINED)
 
 
-def retention_status(profile: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> DataFrame:
-    """Profiled students with returned flag, multiplicity, status and outcome.
+def retention_status(profile: DataFrame) -> DataFrame:
+    """Profiled students: tenure, first-year terms, return, multiplicity, status, outcome.
 
     ``multiplicity`` = tie_rows * max(1, return_rows) is how many times the
     study's chained joins repeat the student.
     """
-    ret_rows = F.coalesce(F.col("return_rows"), F.lit(0))
-    return (
-        profile.where("complete")
-        .withColumns(
-            {
-                "returned": ret_rows > 0,
-                "multiplicity": (F.col("tie_rows") * F.greatest(F.lit(1), ret_rows)).cast("long"),
-            }
-        )
-        .withColumn("status", status_expr("returned", "max_quarters", "first_year_terms", rules))
-        .withColumn("outcome", outcome_expr("returned", "first_year_terms"))
-    )
+    return profile.where("complete")
 
 
 def entry_rows(rows: DataFrame, spec: CohortSpec) -> DataFrame:
@@ -198,14 +241,24 @@ def entry_rows(rows: DataFrame, spec: CohortSpec) -> DataFrame:
     return rows.where(F.col("quarters") == 1).join(entry, ["cohort", "term"], "left_semi")
 
 
-def weighted_snapshot(rows: DataFrame, status: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Entry rows with labels and a ``weight``: the student's multiplicity, 1 when unprofiled."""
-    labels = status.select(*KEYS, "status", "outcome", "multiplicity")
-    return (
-        entry_rows(rows, spec)
-        .join(labels, KEYS, "left")
-        .withColumn("weight", F.coalesce(F.col("multiplicity"), F.lit(1)).cast("long"))
-        .drop("multiplicity")
+def weighted_snapshot(labelled: DataFrame) -> DataFrame:
+    """Entry-row cells with labels and a ``weight``.
+
+    The weight is the number of identical entry rows times the student's
+    multiplicity (1 when the student is not profiled).  The cells come from
+    the same partitioned window stage as the profile, so no join is needed.
+    """
+    return labelled.where("entry").select(
+        *KEYS,
+        F.col("entry_admit_type").alias("admit_type"),
+        F.col("entry_admit_term").alias("admit_term"),
+        "term",
+        F.col("entry_term_name").alias("term_name"),
+        "quarters",
+        "academic_year",
+        "status",
+        "outcome",
+        (F.col("n") * F.coalesce(F.col("multiplicity"), F.lit(1))).cast("long").alias("weight"),
     )
 
 
@@ -248,6 +301,7 @@ class RetentionPlan:
 
     eligible: DataFrame
     rows: DataFrame
+    labelled: DataFrame
     profile: DataFrame
     status: DataFrame
     snapshot_w: DataFrame
@@ -258,9 +312,11 @@ class RetentionPlan:
 
 def build(history: DataFrame, spec: CohortSpec, rules: RetentionRules = DEFAULT_RULES
           ) -> RetentionPlan:
+    """Eligible rows, academic years, labelled cells, profile, status and weighted snapshot."""
     eligible = eligible_records(history, spec)
     rows = with_academic_year(eligible)
-    profile = student_profile(rows, rules)
-    status = retention_status(profile, rules)
-    snapshot_w = weighted_snapshot(rows, status, spec)
-    return RetentionPlan(eligible, rows, profile, status, snapshot_w)
+    labelled = labelled_cells(cell_counts(marked_rows(rows, spec, rules)), rules)
+    profile = student_profile(labelled)
+    status = retention_status(profile)
+    snapshot_w = weighted_snapshot(labelled)
+    return RetentionPlan(eligible, rows, labelled, profile, status, snapshot_w)

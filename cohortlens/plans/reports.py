@@ -84,14 +84,40 @@ def pivot_outcomes(cells: DataFrame, spec: CohortSpec) -> DataFrame:
     )
 
 
-def retention_by_group(cells: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Report-year retained, not-retained and total rows per session, with the percentage."""
+def with_cohort_baseline(cells: DataFrame) -> DataFrame:
+    """Add each cohort's baseline shares to its outcome cells.
+
+    ``cells`` are aggregated (a few rows per cohort, year and session), so a
+    window per cohort is cheap, and the baseline and the report then come from
+    one pass over the cells instead of a self-join.
+    """
+    w = Window.partitionBy("cohort")
+    rows = F.sum("n").over(w)
+    return cells.withColumns(
+        {
+            "p_retained": F.sum(F.when(F.col("outcome") == RETAINED, F.col("n")).otherwise(0))
+            .over(w) / rows,
+            "p_not_retained": F.sum(
+                F.when(F.col("outcome") == NOT_RETAINED, F.col("n")).otherwise(0)
+            ).over(w) / rows,
+        }
+    )
+
+
+def retention_by_group(cells: DataFrame, spec: CohortSpec, carry: tuple[str, ...] = ()
+                       ) -> DataFrame:
+    """Report-year retained, not-retained and total rows per session, with the percentage.
+
+    ``carry`` names columns constant within a cohort (such as baseline shares)
+    to keep on the result.
+    """
     yearly = report_year_cells(cells, spec)
     counted = yearly.groupBy("cohort", "group_name").agg(
         F.sum(F.when(F.col("outcome") == RETAINED, F.col("n")).otherwise(0)).cast("long")
         .alias("retained"),
         F.sum(F.when(F.col("outcome") == NOT_RETAINED, F.col("n")).otherwise(0)).cast("long")
         .alias("not_retained"),
+        *[F.max(c).alias(c) for c in carry],
     )
     return counted.withColumn("total", F.col("retained") + F.col("not_retained")).withColumn(
         "percent_retained", percent_label("retained", "total")
@@ -144,10 +170,13 @@ def session_report(cells: DataFrame, spec: CohortSpec, baseline_cohort: int | No
     ``baseline_cohort`` None tests each cohort against its own baseline;
     a cohort code tests every cohort against that cohort's baseline.
     """
-    counts = retention_by_group(cells, spec)
-    tested = with_tests(with_expected(attach_baseline(counts, baseline_rates(cells), spec,
-                                                      baseline_cohort)))
-    return tested.select(*REPORT_COLUMNS)
+    if baseline_cohort is None:
+        counts = retention_by_group(with_cohort_baseline(cells), spec,
+                                    carry=("p_retained", "p_not_retained"))
+    else:
+        counts = attach_baseline(retention_by_group(cells, spec), baseline_rates(cells), spec,
+                                 baseline_cohort)
+    return with_tests(with_expected(counts)).select(*REPORT_COLUMNS)
 
 
 def with_display_position(report: DataFrame, spec: CohortSpec) -> DataFrame:

@@ -115,7 +115,7 @@ def roster_independence_study(roster: DataFrame, out_dir: str, a: str = "dta_fla
     expected and residual, partitioned by cohort; returns the path and the
     per-cohort test rows.
     """
-    table = CT.cells(roster, a, b, ["cohort"])
+    table = cut_lineage(CT.cells(roster, a, b, ["cohort"]))
     path = f"{out_dir}/cells"
     cells = CT.with_residuals(CT.complete(table, ["cohort"]), ["cohort"]).select(
         "cohort", CT.ROW, CT.COL, CT.OBS, "expected", "residual")

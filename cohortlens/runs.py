@@ -19,6 +19,7 @@ from cohortlens.operators import groups as G
 from cohortlens.operators import relational as R
 from cohortlens.plans import cohorts as C
 from cohortlens.plans import reports as RP
+from cohortlens.sources.storage import cut_lineage
 from cohortlens.sources.tables import HISTORY, ROSTER, load_inputs, load_spec, read_table
 
 # The cohort whose declared levels and baseline the single-cohort views use.
@@ -41,8 +42,13 @@ def _exposure_w(spark, data_dir, apply_levels=True):
 
 
 def _cells(spark, data_dir):
+    """Outcome cells per cohort, year, session and outcome, computed once.
+
+    The cells are small and feed several branches (baseline, counts, margins),
+    so they are checkpointed rather than recomputed from the history per branch.
+    """
     inputs, exp_w = _exposure_w(spark, data_dir)
-    return inputs, RP.outcome_cells(exp_w)
+    return inputs, cut_lineage(RP.outcome_cells(exp_w))
 
 
 # ---------------------------------------------------------------- filters and projections
@@ -428,7 +434,9 @@ def session_outcome_independence(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- roster contingency tables
 
 def _flag_by_code(spark, data_dir):
-    return CT.cells(read_table(spark, data_dir, ROSTER), "dta_flag", "group_code", ["cohort"])
+    """Non-zero flag by session-code cells of the roster, computed once."""
+    return cut_lineage(
+        CT.cells(read_table(spark, data_dir, ROSTER), "dta_flag", "group_code", ["cohort"]))
 
 
 def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

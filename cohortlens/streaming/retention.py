@@ -11,7 +11,7 @@ Each micro-batch is handled by ``foreachBatch`` with ordinary Spark jobs:
    appended to a counts log under ``cells/batch_id=<id>``; this log is the
    stream's state, kept in the shared folder next to Spark's own checkpoint;
 2. the log rows of the students the batch touched are merged and profiled
-   with the same plan as the batch job (``profile_from_cells``), giving each
+   with the same plan as the batch job (``labelled_cells``), giving each
    touched student's current labels and weighted entry rows;
 3. those rows are written under ``students/batch_id=<id>``, and with a report
    folder the per-session report is rewritten from the current rows.
@@ -54,8 +54,6 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
-CELL_KEYS = ["cohort", "student_id", "term", "quarters", "academic_year", "counted", "anchor",
-             "entry", "entry_admit_type", "entry_admit_term"]
 STUDENT_COLUMNS = ["cohort", "student_id", "profiled", "status", "outcome", "multiplicity",
                    "entry_admit_type", "entry_admit_term", "entry_academic_year", "entry_rows"]
 
@@ -72,47 +70,38 @@ def read_history_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 def marked_rows(rows: DataFrame, spec: CohortSpec, rules: C.RetentionRules = C.DEFAULT_RULES
                 ) -> DataFrame:
-    """Eligible rows with the season classes and entry-row attributes the profile needs."""
-    parsed = C.with_academic_year(C.eligible_records(rows, spec))
-    entry_term = spec.side("cohort", F.col("entry_term").alias("__entry_term"))
-    is_entry = (F.col("quarters") == 1) & (F.col("term") == F.col("__entry_term"))
-    return parsed.join(entry_term, "cohort").select(
-        "cohort", "student_id", "term", "quarters", "academic_year",
-        F.coalesce(F.col("season").isNotNull() & (F.col("season") != rules.skipped_season),
-                   F.lit(False)).alias("counted"),
-        F.coalesce(F.col("season") == rules.anchor_season, F.lit(False)).alias("anchor"),
-        F.coalesce(is_entry, F.lit(False)).alias("entry"),
-        F.when(is_entry, F.col("admit_type")).alias("entry_admit_type"),
-        F.when(is_entry, F.col("admit_term")).alias("entry_admit_term"),
-    )
-
-
-def cell_counts(marked: DataFrame) -> DataFrame:
-    return marked.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    """Eligible rows reduced to the attributes the rules read, as in the batch plan."""
+    return C.marked_rows(C.with_academic_year(C.eligible_records(rows, spec)), spec, rules)
 
 
 def student_rows(cells: DataFrame, rules: C.RetentionRules = C.DEFAULT_RULES) -> DataFrame:
     """Per student in ``cells``: one labels row (entry_rows 0) and one row per entry-row kind."""
-    profile = C.profile_from_cells(cells, rules)
-    status = C.retention_status(profile, rules).select(*C.KEYS, "status", "outcome",
-                                                        "multiplicity")
-    labels = profile.select(*C.KEYS, F.col("complete").alias("profiled")).join(
-        status, C.KEYS, "left")
-    label_rows = labels.select(
-        *labels.columns,
+    labelled = C.labelled_cells(cells, rules)
+    profile = C.student_profile(labelled)
+    label_rows = profile.select(
+        *C.KEYS,
+        F.col("complete").alias("profiled"),
+        "status",
+        "outcome",
+        "multiplicity",
         F.lit(None).cast("string").alias("entry_admit_type"),
         F.lit(None).cast("int").alias("entry_admit_term"),
         F.lit(None).cast("int").alias("entry_academic_year"),
         F.lit(0).cast("long").alias("entry_rows"),
     )
     entries = (
-        cells.where("entry")
+        labelled.where("entry")
         .groupBy(*C.KEYS, "entry_admit_type", "entry_admit_term",
                  F.col("academic_year").alias("entry_academic_year"))
-        .agg(F.sum("n").cast("long").alias("entry_rows"))
-        .join(labels, C.KEYS)
+        .agg(
+            F.max("complete").alias("profiled"),
+            F.max("status").alias("status"),
+            F.max("outcome").alias("outcome"),
+            F.max("multiplicity").alias("multiplicity"),
+            F.sum("n").cast("long").alias("entry_rows"),
+        )
     )
-    return label_rows.select(*STUDENT_COLUMNS).unionByName(entries.select(*STUDENT_COLUMNS))
+    return label_rows.unionByName(entries.select(*STUDENT_COLUMNS))
 
 
 def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -156,12 +145,12 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     """Fold one micro-batch of marked rows into the counts log and the students table."""
     spark = batch.sparkSession
     batch_cells = f"{state_dir}/cells/batch_id={batch_id}"
-    cell_counts(batch).write.mode("overwrite").parquet(batch_cells)
+    C.cell_counts(batch).write.mode("overwrite").parquet(batch_cells)
     touched = spark.read.parquet(batch_cells).select(*C.KEYS).distinct()
     log = spark.read.parquet(f"{state_dir}/cells").where(F.col("batch_id") <= batch_id)
     merged = (
         log.join(touched, C.KEYS, "left_semi")
-        .groupBy(*CELL_KEYS)
+        .groupBy(*C.CELL_KEYS)
         .agg(F.sum("n").cast("long").alias("n"))
     )
     student_rows(merged, rules).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
