@@ -32,8 +32,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the study's tables, so reads need no schema inference over the files.
+SCHEMAS = {
+    HISTORY: "student_id BIGINT, cohort INT, admit_type STRING, admit_term INT, term INT, "
+             "term_name STRING, quarters INT, major_desc STRING, extracted_at TIMESTAMP",
+    ROSTER: "student_id BIGINT, cohort INT, admit_term INT, admit_type STRING, "
+            "group_name STRING, group_code STRING, dta_flag STRING, session_date DATE",
+    EXTRACT_LINES: "file_name STRING, line_no INT, line STRING",
+    COHORT_SPEC: "cohort INT, entry_term INT, admit_terms ARRAY<INT>, report_year INT, "
+                 "levels ARRAY<STRING>, extract_end_term INT",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table, with its declared schema when it is one of the study's."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 @dataclass
