@@ -540,3 +540,8 @@ LABELLED_SNAPSHOT_EXPORT = ENTRY_SNAPSHOT
 COHORT_RETENTION_STUDY = MULTI_COHORT_REPORT
 STREAMING_COHORT_REPORT = MULTI_COHORT_REPORT
 STREAMING_RETENTION_STATUS = RETENTION_OUTCOME
+
+RENAME_COLUMNS = "SELECT cohort, position, group_name AS \"Orientation Code\", " \
+    "retained AS \"Retained\", not_retained AS \"Not Retained\", total AS \"Total\", " \
+    "percent_retained AS \"Percent Retained\", significance AS \"Statistical Significance\" " \
+    "FROM (" + ORDER_BY_LEVELS.strip() + ") AS ordered\n"

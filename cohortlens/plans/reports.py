@@ -193,3 +193,20 @@ def with_display_position(report: DataFrame, spec: CohortSpec) -> DataFrame:
     return report.join(s, "cohort", "left").withColumn(
         "position", F.row_number().over(w).cast("int")
     ).drop("__levels")
+
+
+# Column headers of the presented report, in order: session description, retained,
+# not retained, total, percentage retained, significance stars.
+DISPLAY_HEADERS = ["Orientation Code", "Retained", "Not Retained", "Total", "Percent Retained",
+                   "Statistical Significance"]
+
+
+def presented_report(positioned: DataFrame) -> DataFrame:
+    """The report as presented: six display columns renamed by position, in display order.
+
+    ``positioned`` is a report with ``position`` (see ``with_display_position``);
+    the statistic and the unrounded p-value are left out, as in the presented table.
+    """
+    shown = positioned.select("cohort", "position", "group_name", "retained", "not_retained",
+                              "total", "percent_retained", "significance")
+    return shown.toDF("cohort", "position", *DISPLAY_HEADERS).orderBy("cohort", "position")

@@ -556,3 +556,10 @@ def orientation_independence_study(spark: SparkSession, data_dir: str) -> DataFr
     _, tests = roster_independence_study(read_table(spark, data_dir, ROSTER),
                                          job_dir(spark, "roster_independence"))
     return tests
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort's report as presented, with display headers and display order."""
+    inputs, cells = _cells(spark, data_dir)
+    positioned = RP.with_display_position(RP.session_report(cells, inputs.spec), inputs.spec)
+    return RP.presented_report(positioned)

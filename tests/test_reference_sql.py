@@ -67,6 +67,7 @@ CASES = [
     (runs.csv_sink, S.CSV_SINK),
     (runs.labelled_snapshot_export, S.LABELLED_SNAPSHOT_EXPORT),
     (runs.cohort_retention_study, S.COHORT_RETENTION_STUDY),
+    (runs.rename_columns, S.RENAME_COLUMNS),
 ]
 
 
