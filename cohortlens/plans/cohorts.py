@@ -147,53 +147,44 @@ def labelled_cells(cells: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> D
     """
     w = Window.partitionBy(*KEYS)
     n = F.col("n")
-    first = cells.withColumns(
-        {
-            "__nulls": F.sum(F.when(F.col("quarters").isNull(), n).otherwise(0)).over(w),
-            "max_quarters": F.max("quarters").over(w),
-            "first_year": F.min("academic_year").over(w),
-            "first_fall": F.min(F.when(F.col("anchor"), F.col("term"))).over(w),
-        }
+    first = cells.select(
+        "*",
+        F.sum(F.when(F.col("quarters").isNull(), n).otherwise(0)).over(w).alias("__nulls"),
+        F.max("quarters").over(w).alias("max_quarters"),
+        F.min("academic_year").over(w).alias("first_year"),
+        F.min(F.when(F.col("anchor"), F.col("term"))).over(w).alias("first_fall"),
     )
     target = F.col("first_fall") + rules.return_offset
-    second = first.withColumns(
-        {
-            "__ties": F.sum(F.when(F.col("quarters") == F.col("max_quarters"), n).otherwise(0))
-            .over(w),
-            "__fyt": F.sum(
-                F.when(F.col("counted") & (F.col("academic_year") == F.col("first_year")), n)
-                .otherwise(0)
-            ).over(w),
-            "__ret": F.sum(F.when(F.col("term") == target, n).otherwise(0)).over(w),
-        }
+    second = first.select(
+        "*",
+        F.sum(F.when(F.col("quarters") == F.col("max_quarters"), n).otherwise(0)).over(w)
+        .alias("__ties"),
+        F.sum(F.when(F.col("counted") & (F.col("academic_year") == F.col("first_year")), n)
+              .otherwise(0)).over(w).alias("__fyt"),
+        F.sum(F.when(F.col("term") == target, n).otherwise(0)).over(w).alias("__ret"),
     )
     complete = F.col("__nulls") == 0
+    tie_rows = F.col("__ties").cast("long")
+    fyt = F.when(F.col("__fyt") > 0, F.col("__fyt")).cast("long")
     ret_rows = F.when(F.col("first_fall").isNotNull(), F.col("__ret")).cast("long")
-    labelled = second.withColumns(
-        {
-            "complete": complete,
-            "tie_rows": F.col("__ties").cast("long"),
-            "first_year_terms": F.when(F.col("__fyt") > 0, F.col("__fyt")).cast("long"),
-            "target_term": target,
-            "return_rows": ret_rows,
-        }
-    ).withColumns(
-        {
-            "returned": F.when(complete, F.coalesce(F.col("return_rows"), F.lit(0)) > 0),
-            "multiplicity": F.when(
-                complete,
-                F.col("tie_rows") * F.greatest(F.lit(1), F.coalesce(F.col("return_rows"),
-                                                                    F.lit(0))),
-            ).cast("long"),
-        }
+    ret_or_zero = F.coalesce(ret_rows, F.lit(0))
+    returned = ret_or_zero > 0
+    status = status_expr(returned, F.col("max_quarters"), fyt, rules)
+    outcome = outcome_expr(returned, fyt)
+    keep = [c for c in first.columns if not c.startswith("__")]
+    return second.select(
+        *keep,
+        complete.alias("complete"),
+        tie_rows.alias("tie_rows"),
+        fyt.alias("first_year_terms"),
+        target.alias("target_term"),
+        ret_rows.alias("return_rows"),
+        F.when(complete, returned).alias("returned"),
+        F.when(complete, tie_rows * F.greatest(F.lit(1), ret_or_zero)).cast("long")
+        .alias("multiplicity"),
+        F.when(complete, status).alias("status"),
+        F.when(complete, outcome).alias("outcome"),
     )
-    return labelled.withColumns(
-        {
-            "status": F.when(complete, status_expr("returned", "max_quarters",
-                                                   "first_year_terms", rules)),
-            "outcome": F.when(complete, outcome_expr("returned", "first_year_terms")),
-        }
-    ).drop("__nulls", "__ties", "__fyt", "__ret")
 
 
 PROFILE_COLUMNS = ["complete", "max_quarters", "tie_rows", "first_year", "first_year_terms",
@@ -209,9 +200,16 @@ def student_profile(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in PROFILE_COLUMNS])
 
 
+def _as_col(c):
+    return F.col(c) if isinstance(c, str) else c
+
+
 def status_expr(returned, max_quarters, first_year_terms, rules: RetentionRules = DEFAULT_RULES):
-    """Drop, Stop-Out or Retained; NULL when a returning student's first-year count is NULL."""
-    r, mq, fyt = F.col(returned), F.col(max_quarters), F.col(first_year_terms)
+    """Drop, Stop-Out or Retained; NULL when a returning student's first-year count is NULL.
+
+    There is no ``otherwise``: a NULL test leaves the status NULL.
+    """
+    r, mq, fyt = _as_col(returned), _as_col(max_quarters), _as_col(first_year_terms)
     return (
         F.when(~r & (mq <= rules.max_short), DROP)
         .when(~r & (mq > rules.max_short), STOP_OUT)
@@ -222,7 +220,7 @@ def status_expr(returned, max_quarters, first_year_terms, rules: RetentionRules
 
 def outcome_expr(returned, first_year_terms):
     """Two-way outcome: a returning student with any first-year terms counts as Retained."""
-    r, fyt = F.col(returned), F.col(first_year_terms)
+    r, fyt = _as_col(returned), _as_col(first_year_terms)
     return F.when(~r, NOT_RETAINED).when(r & fyt.isNotNull(), RETAINED)
 
 
