@@ -159,3 +159,16 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
 def test_cohort_of_file(spark, name):
     df = spark.createDataFrame([(name,)], "f string")
     assert df.select(X.cohort_of_file(F.col("f"))).first()[0] == int(name.split("_")[1])
+
+
+def test_lenient_scan_maps_fields_by_header(spark):
+    rows = [
+        ("history_1169_002.csv", 1, "MAJOR_DESCRIPTION,STUDENT_ID,ACADEMIC_TERM_CODE,"
+         "TOTAL_QUARTERS_ENROLLED,CURRENT_ADMIT_TERM_CODE,ACADEMIC_TERM_YEAR_NAME,"
+         "CURRENT_ADMIT_TYPE_CODE"),
+        ("history_1169_002.csv", 2, 'Music,42,1169,1,1166,"Fall 2016",TR'),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    r = X.lenient_scan(lines, X.HISTORY_LAYOUT).first()
+    assert (r.student_id, r.admit_type, r.admit_term, r.term, r.term_name, r.quarters,
+            r.major_desc) == (42, "TR", 1166, 1169, "Fall 2016", 1, "Music")
