@@ -8,9 +8,11 @@ Each micro-batch is handled by ``foreachBatch`` with ordinary Spark jobs:
 
 1. the batch's eligible rows are reduced (combined map-side) to counts per
    student and (term, counter, year, season class, entry-row attributes) and
-   appended to a counts log under ``cells/batch_id=<id>``; this log is the
-   stream's state, kept in the shared folder next to Spark's own checkpoint;
-2. the log rows of the students the batch touched are merged and profiled
+   appended to a counts log under ``cells/batch_id=<id>/bucket=<b>`` (``b`` a
+   hash bucket of the student); this log is the stream's state, kept in the
+   shared folder next to Spark's own checkpoint;
+2. the log rows of the students the batch touched (read from their buckets
+   only) are merged and profiled
    with the same plan as the batch job (``labelled_cells``), giving each
    touched student's current labels and weighted entry rows;
 3. those rows are written under ``students/batch_id=<id>``, and with a report
@@ -140,14 +142,32 @@ def current_report(spark: SparkSession, table_dir: str, roster: DataFrame, spec:
     return RP.session_report(RP.outcome_cells(exposure_w), spec)
 
 
+# Student hash buckets of the counts log; a batch reads only the buckets it touched.
+STATE_BUCKETS = 16
+
+
+def student_bucket(buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64(*C.KEYS), F.lit(buckets)).cast("int")
+
+
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: str,
-                  rules: C.RetentionRules = C.DEFAULT_RULES) -> None:
-    """Fold one micro-batch of marked rows into the counts log and the students table."""
+                  rules: C.RetentionRules = C.DEFAULT_RULES, buckets: int = STATE_BUCKETS
+                  ) -> None:
+    """Fold one micro-batch of marked rows into the counts log and the students table.
+
+    The log is partitioned by batch id and student bucket.  The batch's own
+    bucket ids (at most ``buckets`` integers) prune the read of earlier
+    batches to the buckets that can hold the touched students.
+    """
     spark = batch.sparkSession
     batch_cells = f"{state_dir}/cells/batch_id={batch_id}"
-    C.cell_counts(batch).write.mode("overwrite").parquet(batch_cells)
-    touched = spark.read.parquet(batch_cells).select(*C.KEYS).distinct()
-    log = spark.read.parquet(f"{state_dir}/cells").where(F.col("batch_id") <= batch_id)
+    cells = C.cell_counts(batch).withColumn("bucket", student_bucket(buckets))
+    cells.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_cells)
+    mine = spark.read.parquet(batch_cells)
+    touched_buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
+    touched = mine.select(*C.KEYS).distinct()
+    log = spark.read.parquet(f"{state_dir}/cells").where(
+        (F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
     merged = (
         log.join(touched, C.KEYS, "left_semi")
         .groupBy(*C.CELL_KEYS)
