@@ -266,17 +266,34 @@ EXPOSED_COLUMNS = ["cohort", "student_id", "admit_term", "admit_type", "academic
                    "status", "outcome", "group_name", "group_code", "dta_flag"]
 
 
+def roster_sessions(roster: DataFrame) -> DataFrame:
+    """Roster rows counted per join key and session attributes, as ``copies``.
+
+    Identical roster rows collapse into one row with a count, and Spark
+    combines the count map-side, so a key repeated on many roster rows (a
+    placeholder id) reaches the join as a handful of rows, not all of them.
+    """
+    return roster.groupBy(*JOIN_KEYS, "group_name", "group_code", "dta_flag").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
 def weighted_exposure(snapshot_w: DataFrame, roster: DataFrame, spec: CohortSpec | None,
                       apply_levels: bool = True) -> DataFrame:
     """Attach the session to each weighted snapshot row.
 
     Left join on (cohort, student_id, admit_term, admit_type) with NULL equal
     to NULL; each matching roster row gives a row and an unmatched snapshot
-    row keeps NULL session columns.  With ``apply_levels``, a cohort that
-    declares levels maps other session names to NULL.
+    row keeps NULL session columns.  Both sides arrive reduced (snapshot cells
+    with a weight, roster rows with a count of copies), and the joined weight
+    is their product, so a hot key on either side stays a few rows.  With
+    ``apply_levels``, a cohort that declares levels maps other session names
+    to NULL.
     """
-    right = roster.select(*JOIN_KEYS, "group_name", "group_code", "dta_flag")
-    joined = left_join_null_safe(snapshot_w, right, JOIN_KEYS)
+    joined = left_join_null_safe(snapshot_w, roster_sessions(roster), JOIN_KEYS)
+    joined = joined.withColumn(
+        "weight", (F.col("weight") * F.coalesce(F.col("copies"), F.lit(1))).cast("long")
+    ).drop("copies")
     if apply_levels and spec is not None:
         levels = spec.side("cohort", F.col("levels").alias("__levels"))
         joined = (
@@ -287,10 +304,35 @@ def weighted_exposure(snapshot_w: DataFrame, roster: DataFrame, spec: CohortSpec
     return joined
 
 
-def expand(weighted: DataFrame, columns: list[str], weight: str = "weight") -> DataFrame:
-    """Repeat each row ``weight`` times and keep ``columns``."""
-    copies = F.explode(F.sequence(F.lit(1), F.col(weight).cast("int")))
-    return weighted.withColumn("__copy", copies).select(*columns)
+# Copies of one row that a single task writes at most when rows are expanded.
+PIECE_ROWS = 1 << 16
+
+
+def expand(weighted: DataFrame, columns: list[str], weight: str = "weight",
+           piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Repeat each row ``weight`` times and keep ``columns``.
+
+    Each row is cut into pieces of at most ``piece_rows`` copies and the
+    pieces are hash-distributed over a fixed number of partitions before they
+    are expanded, so a heavy row (a hot student repeated by ties) has its
+    copies written by many tasks, never by one.  The exchange moves the
+    weighted rows before expansion, which are never more than the rows
+    written after it.  Rows with a weight below one give nothing.
+    """
+    w = F.col(weight).cast("long")
+    last_piece = F.expr(f"(CAST(`{weight}` AS BIGINT) - 1) div {piece_rows}")
+    first = F.col("__piece") * piece_rows
+    partitions = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        weighted.where(w >= 1)
+        .select(*columns, w.alias("__w"),
+                F.explode(F.sequence(F.lit(0).cast("long"), last_piece)).alias("__piece"))
+        .repartition(partitions, "__piece", *columns)
+        .select(*columns,
+                F.explode(F.sequence(first + 1, F.least(F.col("__w"), first + piece_rows)))
+                .alias("__copy"))
+        .select(*columns)
+    )
 
 
 @dataclass

@@ -1,7 +1,10 @@
-"""Each query against its reference SQL (run by DuckDB) on the medium tables."""
+"""Each query against its reference SQL (run by DuckDB) on the medium tables and on the odd
+tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cohortlens import runs
@@ -71,13 +74,15 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(medium_dir):
-    return duck(medium_dir)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    data_dir = os.path.join(data_root, request.param)
+    return data_dir, duck(data_dir)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, medium_dir, con, query, sql):
-    df = query(spark, medium_dir)
+def test_matches_reference_sql(spark, tables, query, sql):
+    data_dir, con = tables
+    df = query(spark, data_dir)
     cols = [c for c in df.columns if c != "extracted_at"]
     assert_same_rows(rows_of_spark(df, cols), rows_of_sql(con, sql, cols))

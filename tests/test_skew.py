@@ -10,7 +10,7 @@ import random
 from pyspark.sql import functions as F
 
 from cohortlens.plans import cohorts as C
-from tests.test_fixtures import HISTORY_DDL, T0, build_fixture_a, term_name
+from tests.test_fixtures import HISTORY_DDL, ROSTER_DDL, T0, build_fixture_a, term_name
 
 TERMS = [1146, 1149, 1151, 1153, 1156, 1159, 1161, 1163, 1166, 1169]
 HOT = 999999999
@@ -90,3 +90,48 @@ def test_hot_student_is_reduced_and_exact(spark):
         for r in plan.status.collect()
     }
     assert got == brute_force(rows)
+
+
+def test_heavy_rows_expand_exactly_across_tasks(spark):
+    # Made-up weighted rows: one far heavier than a piece, one on a piece boundary,
+    # and rows whose weight is zero or missing (they give no copies).
+    weighted = spark.createDataFrame(
+        [(1, "a", 0), (2, "b", 1), (3, "c", 5), (4, None, 1000), (5, "e", 64), (6, "f", 65),
+         (7, "g", None)],
+        "k int, v string, weight long",
+    )
+    out = C.expand(weighted, ["k", "v"], piece_rows=64)
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {2: 1, 3: 5, 4: 1000, 5: 64, 6: 65}
+    # The heavy row's copies are written by several tasks, none holding more than a few pieces.
+    per_task = out.where(F.col("k") == 4).groupBy(F.spark_partition_id().alias("p")).count()
+    sizes = [r["count"] for r in per_task.collect()]
+    assert len(sizes) > 1 and max(sizes) < 1000
+
+
+def test_hot_roster_key_joins_as_counted_copies(spark):
+    _, _, spec, _ = build_fixture_a(spark)
+    rows = make_rows()
+    history = spark.createDataFrame(rows, HISTORY_DDL)
+    plan = C.build(history, spec)
+    entry = [r for r in plan.snapshot_w.collect()]
+    key = next(r for r in entry if r.student_id != HOT)
+    # Made-up roster: one key repeated on a third of all roster rows, plus one row per student.
+    others = [(r.student_id, 1149, r.admit_term, r.admit_type, "Session A", "W01", "Y", None)
+              for r in entry]
+    hot = [(key.student_id, 1149, key.admit_term, key.admit_type, "Session B", "W02", "N",
+            None)] * (len(others) // 2)
+    roster = spark.createDataFrame(others + hot, ROSTER_DDL)
+    sessions = C.roster_sessions(roster)
+    assert sessions.where(F.col("student_id") == key.student_id).count() == 2
+    joined = C.weighted_exposure(plan.snapshot_w, roster, None)
+    rows_out = joined.agg(F.sum("weight")).first()[0]
+    # Brute force: each snapshot cell once per roster row with its key (NULL equal to NULL).
+    copies = {}
+    for r in others + hot:
+        copies[(r[0], r[2], r[3])] = copies.get((r[0], r[2], r[3]), 0) + 1
+    expected = sum(r.weight * max(1, copies.get((r.student_id, r.admit_term, r.admit_type), 0))
+                   for r in entry)
+    assert expected > len(hot)
+    assert rows_out == expected
+    assert C.expand(joined, ["student_id"]).count() == expected
