@@ -22,31 +22,38 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _configured(spark: SparkSession) -> str | None:
+    """The session's ``spark.checkpoint.dir`` setting, or None when it is unset or empty."""
+    value = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
+        _CHECKPOINT_KEY, None
+    )
+    return value or None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for ``DataFrame.checkpoint``."""
+    """The session's shared checkpoint folder, set up for ``DataFrame.checkpoint``.
+
+    The setting is static once a session runs, so a local session without it
+    gets a private folder through the context only.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    configured = _configured(spark)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
             )
         configured = tempfile.mkdtemp(prefix="cohortlens-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_root(spark: SparkSession) -> str:
     """Folder under the checkpoint folder that holds the library's written tables."""
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
-        _CHECKPOINT_KEY, None
-    )
-    if not configured:
-        configured = checkpoint_dir(spark)
+    configured = _configured(spark) or checkpoint_dir(spark)
     return f"{configured.rstrip('/')}/{_ROOT_NAME}"
 
 

@@ -45,8 +45,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="cohortlens-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        # The setting is static in a running session; give the context a folder instead.
+        session.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="cohortlens-test-checkpoints-"))
     yield session
     session.stop()
