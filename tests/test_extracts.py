@@ -121,13 +121,16 @@ def test_odd_lines(spark):
     _check(spark, ODD_LINES)
 
 
-def test_extract_table(spark, medium_dir):
-    rows = [tuple(r) for r in read_table(spark, medium_dir, "extract_lines").collect()]
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_extract_table(spark, data_root, tables):
+    data_dir = os.path.join(data_root, tables)
+    rows = [tuple(r) for r in read_table(spark, data_dir, "extract_lines").collect()]
     _check(spark, rows)
 
 
-def test_every_data_line_lands_once(spark, medium_dir):
-    lines = read_table(spark, medium_dir, "extract_lines")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_every_data_line_lands_once(spark, data_root, tables):
+    lines = read_table(spark, os.path.join(data_root, tables), "extract_lines")
     data = lines.withColumn("__t", X.clean_text(F.col("line_no"), F.col("line"))).where(
         (F.col("line_no") != 1) & (F.col("__t") != ""))
     good = sum(X.good_rows(lines, lay).count() for lay in (X.HISTORY_LAYOUT, X.ORIENTATION_LAYOUT))
