@@ -1,14 +1,18 @@
-"""Contingency helpers on tables with many levels and odd text.
+"""Contingency helpers on tables with many levels and odd text, and test properties on the roster.
 
-The rows are made up for the tests.
+The rows of the helper tests are made up for the tests.
 """
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import contingency as CT
 from cohortlens.operators import groups as G
+from cohortlens.sources.tables import ROSTER, read_table
 
 
 def _table(spark):
@@ -69,3 +73,39 @@ def test_rows_at_group_max_drops_groups_with_nulls(spark):
     got = sorted(map(tuple, G.rows_at_group_max(df, ["cohort", "student_id"], "quarters")
                      .collect()))
     assert got == [(1, 1, 3), (1, 1, 3)]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def roster(request, spark, data_root):
+    return read_table(spark, os.path.join(data_root, request.param), ROSTER)
+
+
+def _tests(df):
+    return {r.cohort: r for r in df.collect()}
+
+
+def test_swapping_the_two_columns_changes_nothing(roster):
+    ab = _tests(CT.independence_test(CT.cells(roster, "dta_flag", "group_code", ["cohort"]),
+                                     ["cohort"]))
+    ba = _tests(CT.independence_test(CT.cells(roster, "group_code", "dta_flag", ["cohort"]),
+                                     ["cohort"]))
+    assert ab.keys() == ba.keys() and ab
+    for cohort, x in ab.items():
+        y = ba[cohort]
+        assert (x.n, x.dof, x.low_expected) == (y.n, y.dof, y.low_expected)
+        assert (x.row_levels, x.col_levels) == (y.col_levels, y.row_levels)
+        assert x.chi_square == pytest.approx(y.chi_square, rel=1e-9, abs=1e-9)
+        assert (x.p_value is None) == (y.p_value is None)
+        if x.p_value is not None:
+            assert x.p_value == pytest.approx(y.p_value, rel=1e-9, abs=1e-12)
+
+
+def test_squared_residuals_sum_to_the_uncorrected_statistic(roster):
+    table = CT.cells(roster, "dta_flag", "group_code", ["cohort"])
+    plain = _tests(CT.independence_test(table, ["cohort"], correct=False))
+    resid = CT.with_residuals(CT.complete(table, ["cohort"]), ["cohort"])
+    sums = {r.cohort: r.s for r in
+            resid.groupBy("cohort").agg(F.sum(F.pow("residual", 2)).alias("s")).collect()}
+    assert sums.keys() == plain.keys()
+    for cohort, s in sums.items():
+        assert s == pytest.approx(plain[cohort].chi_square, rel=1e-9, abs=1e-9)
