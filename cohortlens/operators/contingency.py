@@ -113,22 +113,29 @@ def independence_test(table: DataFrame, by: Sequence[str], correct: bool = True)
     NULL p-value.
     """
     by = list(by)
-    t = with_expected(table.where(F.col(OBS) > 0), by)
-    rows = t.groupBy(*by, ROW).agg(F.first("row_total").alias("tot"))
-    cols = t.groupBy(*by, COL).agg(F.first("col_total").alias("tot"))
-    row_stats = rows.groupBy(*by).agg(
+    t = table.where(F.col(OBS) > 0)
+    # Each margin is computed once; n is the sum of the row margins.
+    row_tot = t.groupBy(*by, ROW).agg(F.sum(OBS).alias("row_total"))
+    col_tot = t.groupBy(*by, COL).agg(F.sum(OBS).alias("col_total"))
+    row_stats = row_tot.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("row_levels"),
-        F.min("tot").alias("min_row"),
-        F.sum(1.0 / F.col("tot")).alias("inv_rows"),
+        F.min("row_total").alias("min_row"),
+        F.sum(1.0 / F.col("row_total")).alias("inv_rows"),
+        F.sum("row_total").cast("long").alias("n"),
     )
-    col_stats = cols.groupBy(*by).agg(
+    col_stats = col_tot.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("col_levels"),
-        F.min("tot").alias("min_col"),
-        F.sum(1.0 / F.col("tot")).alias("inv_cols"),
+        F.min("col_total").alias("min_col"),
+        F.sum(1.0 / F.col("col_total")).alias("inv_cols"),
+    )
+    e = (
+        t.join(row_tot, by + [ROW])
+        .join(col_tot, by + [COL])
+        .join(row_stats.select(*by, "n"), by)
+        .withColumn("expected", F.try_divide(F.col("row_total") * F.col("col_total"), F.col("n")))
     )
     dev = F.col(OBS) - F.col("expected")
-    cell_stats = t.groupBy(*by).agg(
-        F.first("n").cast("long").alias("n"),
+    cell_stats = e.groupBy(*by).agg(
         F.sum(F.pow(dev, 2) / F.col("expected")).alias("nonzero_part"),
         F.sum("expected").alias("nonzero_expected"),
         F.max(F.abs(dev)).alias("abs_dev"),
