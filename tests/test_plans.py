@@ -67,3 +67,19 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     df = runs.retention_status(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "major_desc" not in text and "extracted_at" not in text
+
+
+def test_session_join_takes_counted_roster_rows(spark, small_dir):
+    inputs = load_inputs(spark, small_dir)
+    plan = C.build(inputs.history, inputs.spec)
+    text = C.weighted_exposure(plan.snapshot_w, inputs.roster, inputs.spec)\
+        ._jdf.queryExecution().optimizedPlan().toString()
+    # The roster reaches the join through an aggregate counting copies, never as raw rows.
+    join_at = text.index("Join LeftOuter")
+    assert "AS copies" in text[join_at:]
+
+
+def test_expansion_spreads_pieces_over_a_fixed_number_of_partitions(spark, small_dir):
+    text = _plan_text(runs.entry_snapshot(spark, small_dir))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert "hashpartitioning(__piece" in text and f", {partitions}), REPARTITION_BY_NUM" in text
