@@ -283,8 +283,9 @@ def weighted_exposure(snapshot_w: DataFrame, roster: DataFrame, spec: CohortSpec
     """Attach the session to each weighted snapshot row.
 
     Left join on (cohort, student_id, admit_term, admit_type) with NULL equal
-    to NULL; each matching roster row gives a row and an unmatched snapshot
-    row keeps NULL session columns.  Both sides arrive reduced (snapshot cells
+    to NULL; each matching roster row counts as one joined row (identical
+    roster rows are carried as ``copies`` in the weight) and an unmatched
+    snapshot row keeps NULL session columns.  Both sides arrive reduced (snapshot cells
     with a weight, roster rows with a count of copies), and the joined weight
     is their product, so a hot key on either side stays a few rows.  With
     ``apply_levels``, a cohort that declares levels maps other session names
