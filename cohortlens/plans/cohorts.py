@@ -163,25 +163,26 @@ def labelled_cells(cells: DataFrame, rules: RetentionRules = DEFAULT_RULES) -> D
               .otherwise(0)).over(w).alias("__fyt"),
         F.sum(F.when(F.col("term") == target, n).otherwise(0)).over(w).alias("__ret"),
     )
-    complete = F.col("__nulls") == 0
-    tie_rows = F.col("__ties").cast("long")
-    fyt = F.when(F.col("__fyt") > 0, F.col("__fyt")).cast("long")
-    ret_rows = F.when(F.col("first_fall").isNotNull(), F.col("__ret")).cast("long")
-    ret_or_zero = F.coalesce(ret_rows, F.lit(0))
-    returned = ret_or_zero > 0
-    status = status_expr(returned, F.col("max_quarters"), fyt, rules)
-    outcome = outcome_expr(returned, fyt)
     keep = [c for c in first.columns if not c.startswith("__")]
-    return second.select(
+    # The pieces are named in one projection and the labels refer to them by
+    # name, so no label expression repeats the counts it is built from.
+    pieces = second.select(
         *keep,
-        complete.alias("complete"),
-        tie_rows.alias("tie_rows"),
-        fyt.alias("first_year_terms"),
+        (F.col("__nulls") == 0).alias("complete"),
+        F.col("__ties").cast("long").alias("tie_rows"),
+        F.when(F.col("__fyt") > 0, F.col("__fyt")).cast("long").alias("first_year_terms"),
         target.alias("target_term"),
-        ret_rows.alias("return_rows"),
+        F.when(F.col("first_fall").isNotNull(), F.col("__ret")).cast("long").alias("return_rows"),
+        (F.col("first_fall").isNotNull() & (F.col("__ret") > 0)).alias("__returned"),
+    )
+    complete, returned = F.col("complete"), F.col("__returned")
+    status = status_expr(returned, "max_quarters", "first_year_terms", rules)
+    outcome = outcome_expr(returned, "first_year_terms")
+    multiplicity = F.col("tie_rows") * F.greatest(F.lit(1), F.coalesce("return_rows", F.lit(0)))
+    return pieces.select(
+        *keep, "complete", "tie_rows", "first_year_terms", "target_term", "return_rows",
         F.when(complete, returned).alias("returned"),
-        F.when(complete, tie_rows * F.greatest(F.lit(1), ret_or_zero)).cast("long")
-        .alias("multiplicity"),
+        F.when(complete, multiplicity).cast("long").alias("multiplicity"),
         F.when(complete, status).alias("status"),
         F.when(complete, outcome).alias("outcome"),
     )
