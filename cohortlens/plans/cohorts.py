@@ -310,8 +310,25 @@ def weighted_exposure(snapshot_w: DataFrame, roster: DataFrame, spec: CohortSpec
 PIECE_ROWS = 1 << 16
 
 
+def _expand_in_pieces(weighted: DataFrame, columns: list[str], w, piece_rows: int
+                      ) -> DataFrame:
+    """Cut rows into pieces, spread the pieces over the shuffle partitions, expand them."""
+    last_piece = F.expr(f"(__w - 1) div {piece_rows}")
+    first = F.col("__piece") * piece_rows
+    partitions = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        weighted.select(*columns, w.alias("__w"))
+        .withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+        .repartition(partitions, "__piece", *columns)
+        .select(*columns,
+                F.explode(F.sequence(first + 1, F.least(F.col("__w"), first + piece_rows)))
+                .alias("__copy"))
+        .select(*columns)
+    )
+
+
 def expand(weighted: DataFrame, columns: list[str], weight: str = "weight",
-           piece_rows: int = PIECE_ROWS) -> DataFrame:
+           piece_rows: int = PIECE_ROWS, reread: bool = False) -> DataFrame:
     """Repeat each row ``weight`` times and keep ``columns``.
 
     Each row is cut into pieces of at most ``piece_rows`` copies and the
@@ -320,21 +337,19 @@ def expand(weighted: DataFrame, columns: list[str], weight: str = "weight",
     copies written by many tasks, never by one.  The exchange moves the
     weighted rows before expansion, which are never more than the rows
     written after it.  Rows with a weight below one give nothing.
+
+    With ``reread`` (the input is materialized, such as a checkpoint, so
+    reading it twice is cheap), rows of a single piece are expanded where they
+    are and only heavier rows go through the exchange.
     """
     w = F.col(weight).cast("long")
-    last_piece = F.expr(f"(CAST(`{weight}` AS BIGINT) - 1) div {piece_rows}")
-    first = F.col("__piece") * piece_rows
-    partitions = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        weighted.where(w >= 1)
-        .select(*columns, w.alias("__w"),
-                F.explode(F.sequence(F.lit(0).cast("long"), last_piece)).alias("__piece"))
-        .repartition(partitions, "__piece", *columns)
-        .select(*columns,
-                F.explode(F.sequence(first + 1, F.least(F.col("__w"), first + piece_rows)))
-                .alias("__copy"))
-        .select(*columns)
-    )
+    if not reread:
+        return _expand_in_pieces(weighted.where(w >= 1), columns, w, piece_rows)
+    light = weighted.where((w >= 1) & (w <= piece_rows)).select(
+        *columns, F.explode(F.sequence(F.lit(1).cast("long"), w)).alias("__copy")
+    ).select(*columns)
+    heavy = _expand_in_pieces(weighted.where(w > piece_rows), columns, w, piece_rows)
+    return light.unionByName(heavy)
 
 
 @dataclass

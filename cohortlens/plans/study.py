@@ -43,11 +43,13 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
     snapshot_w = cut_lineage(plan.snapshot_w)
     paths = StudyOutputs(f"{out_dir}/snapshot", f"{out_dir}/joined", f"{out_dir}/report")
 
-    C.expand(snapshot_w, C.SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("cohort")\
+    C.expand(snapshot_w, C.SNAPSHOT_COLUMNS, reread=True).write.mode("overwrite")\
+        .partitionBy("cohort")\
         .parquet(paths.snapshot)
 
     exposure_w = cut_lineage(C.weighted_exposure(snapshot_w, inputs.roster, inputs.spec))
-    C.expand(exposure_w, C.EXPOSED_COLUMNS).write.mode("overwrite").partitionBy("cohort")\
+    C.expand(exposure_w, C.EXPOSED_COLUMNS, reread=True).write.mode("overwrite")\
+        .partitionBy("cohort")\
         .parquet(paths.joined)
 
     report = RP.session_report(RP.outcome_cells(exposure_w), inputs.spec, baseline_cohort)

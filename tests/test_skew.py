@@ -100,13 +100,15 @@ def test_heavy_rows_expand_exactly_across_tasks(spark):
          (7, "g", None)],
         "k int, v string, weight long",
     )
-    out = C.expand(weighted, ["k", "v"], piece_rows=64)
-    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
-    assert counts == {2: 1, 3: 5, 4: 1000, 5: 64, 6: 65}
-    # The heavy row's copies are written by several tasks, none holding more than a few pieces.
-    per_task = out.where(F.col("k") == 4).groupBy(F.spark_partition_id().alias("p")).count()
-    sizes = [r["count"] for r in per_task.collect()]
-    assert len(sizes) > 1 and max(sizes) < 1000
+    for reread in (False, True):
+        out = C.expand(weighted, ["k", "v"], piece_rows=64, reread=reread)
+        counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+        assert counts == {2: 1, 3: 5, 4: 1000, 5: 64, 6: 65}
+        # The heavy row's copies are written by several tasks, none holding more than a few
+        # pieces.
+        per_task = out.where(F.col("k") == 4).groupBy(F.spark_partition_id().alias("p")).count()
+        sizes = [r["count"] for r in per_task.collect()]
+        assert len(sizes) > 1 and max(sizes) < 1000
 
 
 def test_hot_roster_key_joins_as_counted_copies(spark):
