@@ -11,10 +11,10 @@ from cohortlens.llm.tables import stored
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Edges (u, v) with the smallest v of each u.
 
-    The minimum is combined before the shuffle and joined back, so a node with
-    very many edges is never gathered in one task.
+    The minimum is combined before the shuffle, dealt anew and joined back, so
+    Spark can split a node with very many edges among tasks.
     """
-    least = edges.groupBy("u").agg(F.min("v").alias("least"))
+    least = edges.groupBy("u").agg(F.min("v").alias("least")).repartition("least")
     return edges.join(least, "u")
 
 

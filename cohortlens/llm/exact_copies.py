@@ -71,7 +71,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shuffled = tested.filter("maybe").drop("maybe")
     groups = shuffled.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"),
                                                  F.count("*").alias("group_size"))
-    repeated = shuffled.join(groups, "text_sha256").select(
+    # Dealt anew by another key, the groups don't tie the join to one task per text.
+    repeated = shuffled.join(groups.repartition("keep_id"), "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
     return unique.unionByName(repeated)
