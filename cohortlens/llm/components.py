@@ -14,7 +14,7 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
     The minimum is combined before the shuffle, dealt anew and joined back, so
     Spark can split a node with very many edges among tasks.
     """
-    least = edges.groupBy("u").agg(F.min("v").alias("least")).repartition("least")
+    least = edges.groupBy("u").agg(F.min("v").alias("least")).repartition("least", "u")
     return edges.join(least, "u")
 
 
