@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,19 @@ LENGTH = 2048
 BATCH_SEQUENCES = 64
 END_ID = 0
 
-#: Python's regular expressions count these as white space, tokenizers do not.
-_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-#: How byte-level vocabularies split text before they join bytes to tokens.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How byte-level vocabularies split text before they join bytes to tokens: English endings, then letters, numbers
+#: and other characters, each with a space before them, then white space.
+_SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]+|_+)+|\s+(?!\S)|\s+")
+#: Characters below U+10000 that Python's regular expressions class otherwise: separators it counts as white space,
+#: and numbers that are no decimal digits, such as fractions.
+_ODD = re.compile("[" + "".join(c for c in map(chr, range(1 << 16)) if "\x1c" <= c <= "\x1f"
+                                or unicodedata.category(c) in ("No", "Nl")) + "]")
+
+
+def _split_is_exact(text: str) -> bool:
+    return len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text) and not _ODD.search(text)
+
+
 #: The characters that stand for bytes in such vocabularies: printable ones for themselves, the rest from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
@@ -88,7 +98,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned integers of the encoder's width."""
-        if not self.by_word or _SEPARATORS.search(text):
+        if not self.by_word or not _split_is_exact(text):
             return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         ids = b"".join(map(self.words.__getitem__, _SPLIT.findall(text)))
         self.words.forget()

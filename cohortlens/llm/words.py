@@ -21,6 +21,8 @@ _BASE = 0x5851F42D4C957F2D  # odd, and 5 modulo 8, so powers differ in all but t
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(WHITE)] = False
+#: Bytes of words without punctuation: letters, digits and everything beyond ASCII.
+LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _CODES = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2)
 _CODES += np.uint64(1)
 _CODES[65:91] = _CODES[97:123]
@@ -52,7 +54,7 @@ class _Powers:
         return cls.up, cls.down
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array and where each text begins and ends."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -71,15 +73,22 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         at = to
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): text i has the words ``hashes[bounds[i]:bounds[i + 1]]``, in order.
 
-    A null text counts as empty; an empty text has no words.
+    A null text counts as empty; an empty text has no words.  ``word_bytes`` says
+    for each byte value whether it is part of words.
     """
-    raw, offsets = _bytes_of(texts)
+    return hash_words_and_endings(texts, word_bytes)[:2]
+
+
+def hash_words_and_endings(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD,
+                           ending_bytes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``hash_words`` with a hash of the last ``ending_bytes`` bytes of every word."""
+    raw, offsets = bytes_of(texts)
     n = len(raw)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = _IS_WORD[raw]
+    inside[1:-1] = word_bytes[raw]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = offsets[(offsets > 0) & (offsets < n)]
@@ -89,4 +98,6 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     up, down = _Powers.at_least(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[raw] * up[:n], out=sums[1:])
-    return mix((sums[last] - sums[first]) * down[first]), np.searchsorted(first, offsets)
+    tail = np.maximum(first, last - ending_bytes)
+    endings = mix((sums[last] - sums[tail]) * down[tail]) if ending_bytes else first[:0]
+    return mix((sums[last] - sums[first]) * down[first]), np.searchsorted(first, offsets), endings
