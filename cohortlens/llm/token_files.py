@@ -123,7 +123,7 @@ class SequenceWriter:
         self.length, self.dtype = length, np.dtype(code)
         values = pa.from_numpy_dtype(self.dtype)
         self.schema = pa.schema([("ids", pa.list_(values, length)), ("mask", pa.list_(pa.bool_(), length))])
-        self.sink = store.open_output_stream(path)
+        self.sink = store.open_output_stream(path, compression=None)
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.waiting, self.bytes, self.total = [], 0, 0
 
