@@ -59,14 +59,19 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "terms"])
 
 
+def training_labels(labels: DataFrame, seed: int = 0) -> DataFrame:
+    """(id, label) of at most ``TRAINING_ROWS`` rows of labels (doc_id, label) that aren't null."""
+    return labels.filter("label is not null").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(
+        TRAINING_ROWS).select(F.col("doc_id").alias("id"), "label")
+
+
 def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
-    """Learn from texts (id, text, label 0 or 1), at most ``TRAINING_ROWS`` of them.
+    """Learn from all texts (text, label 0 or 1) given; ``training_labels`` draws a bounded number.
 
     The ``TERMS`` terms whose presence tells most about the label get weights.
     Without texts of both labels every score is the share of ones (0.5 without any).
     """
-    sample = texts.filter("label is not null").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(TRAINING_ROWS)
-    table = sample.select(F.col("label").cast("double"), "text").mapInArrow(
+    table = texts.select(F.col("label").cast("double"), "text").mapInArrow(
         _terms, "label double, terms array<int>").toArrow()
     y = table["label"].to_numpy()
     terms = table["terms"].combine_chunks()
@@ -123,10 +128,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, learning from the labels of three quarters of them."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    # Only the ids are drawn first, so few texts are shuffled for training.
-    drawn = labels.filter(~held_out & F.col("toxic").isNotNull()).orderBy(
-        F.xxhash64("doc_id", F.lit(0)), "doc_id").limit(TRAINING_ROWS)
-    learned = docs.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id").select(
-        F.col("doc_id").alias("id"), "text", F.col("toxic").alias("label"))
+    # Only ids are drawn and broadcast, so no text is shuffled for training.
+    drawn = F.broadcast(training_labels(labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label"))))
+    learned = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("id"))
     return score(docs, fit(learned)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
