@@ -107,7 +107,8 @@ def exchange(pairs: np.ndarray, sweeps: int = SWEEPS, classes: int = CLASSES) ->
             table[old] -= after
             table[:, old] -= before
             table[old, old] -= self_pairs
-            rows, columns, diagonal = table.sum(1), table.sum(0), np.diag(table)
+            # What follows and precedes the unit counts in its neighbours' classes wherever it goes.
+            rows, columns, diagonal = table.sum(1) + before, table.sum(0) + after, np.diag(table)
             gain = (_plogp(table + after).sum(1) - _plogp(table).sum(1)
                     + _plogp(table + before[:, None]).sum(0) - _plogp(table).sum(0)
                     + _plogp(diagonal + after + before + self_pairs) + _plogp(diagonal)

@@ -266,3 +266,20 @@ def test_licences_come_from_the_nearest_folder(spark):
                      "d/e.py": ("CC-BY-NC-4.0", "d/e.py"), None: (None, None),
                      "a/LICENSES/readme": ("Apache-2.0", "a/LICENSE.txt")}
     assert licences.tree_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_exchange_ends_where_no_move_helps():
+    rnd = np.random.default_rng(6)
+    pairs = rnd.poisson(rnd.gamma(0.3, 30, (12, 12))).astype(np.float32)
+
+    def likelihood(of):
+        table = np.zeros((4, 4))
+        np.add.at(table, (of[:, None], of[None]), pairs)
+        plogp = lambda x: np.sum(x * np.log(np.maximum(x, 1)))
+        return plogp(table) - plogp(table.sum(0)) - plogp(table.sum(1))
+
+    of = class_model.exchange(pairs, sweeps=50, classes=4)
+    for unit, new in itertools.product(range(11), range(3)):
+        moved = of.copy()
+        moved[unit] = new
+        assert likelihood(moved) <= likelihood(of) + 1e-6
