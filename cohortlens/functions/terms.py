@@ -68,9 +68,13 @@ def whole_number(text: Column | str) -> Column:
     return _col(text).try_cast("int")
 
 
+# Casts also read Java's literals, such as "2014f" or "NaN".
+_DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def lenient_number(text: Column | str) -> Column:
     """Text read as a decimal number; bad text gives NULL instead of an error."""
-    return _col(text).try_cast("double")
+    return F.when(_col(text).rlike(_DECIMAL), _col(text).try_cast("double"))
 
 
 def truncate_to_int(x: Column | str) -> Column:

@@ -87,7 +87,7 @@ def with_expected(table: DataFrame, by: Sequence[str]) -> DataFrame:
         table.join(row_tot, by + [ROW])
         .join(col_tot, by + [COL])
         .join(n_tot, by)
-        .withColumn("expected", F.try_divide(F.col("row_total") * F.col("col_total"), F.col("n")))
+        .withColumn("expected", F.try_divide(F.col("row_total").cast("double") * F.col("col_total"), F.col("n")))
     )
 
 
@@ -132,7 +132,7 @@ def independence_test(table: DataFrame, by: Sequence[str], correct: bool = True)
         t.join(row_tot, by + [ROW])
         .join(col_tot, by + [COL])
         .join(row_stats.select(*by, "n"), by)
-        .withColumn("expected", F.try_divide(F.col("row_total") * F.col("col_total"), F.col("n")))
+        .withColumn("expected", F.try_divide(F.col("row_total").cast("double") * F.col("col_total"), F.col("n")))
     )
     dev = F.col(OBS) - F.col("expected")
     cell_stats = e.groupBy(*by).agg(
@@ -152,7 +152,7 @@ def independence_test(table: DataFrame, by: Sequence[str], correct: bool = True)
         s.withColumn("chi_square", F.greatest(stat, F.lit(0.0)))
         .withColumn("dof", dof)
         .withColumn("p_value", F.when(F.col("dof") > 0, chi2_upper_tail("chi_square", "dof")))
-        .withColumn("low_expected", (F.col("min_row") * F.col("min_col") / n) < LOW_EXPECTED)
+        .withColumn("low_expected", (F.col("min_row").cast("double") * F.col("min_col") / n) < LOW_EXPECTED)
         .select(*by, "n", "row_levels", "col_levels", "chi_square", "dof", "p_value",
                 "low_expected")
     )

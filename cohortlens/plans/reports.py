@@ -6,8 +6,8 @@ so the joined rows are scanned once.  Tables keyed by cohort alone (baselines)
 have at most one row per specification row and are broadcast under the same
 size check as the specification.
 
-Each session is tested against a rate that includes its own students, and no
-adjustment is made for testing many sessions.  A student whose second Fall
+Each session is tested against a rate that includes its own students; only
+``with_adjusted_p`` adjusts for testing many sessions.  A student whose second Fall
 lies beyond the end of the extract counts as not retained.
 """
 
@@ -210,3 +210,20 @@ def presented_report(positioned: DataFrame) -> DataFrame:
     shown = positioned.select("cohort", "position", "group_name", "retained", "not_retained",
                               "total", "percent_retained", "significance")
     return shown.toDF("cohort", "position", *DISPLAY_HEADERS).orderBy("cohort", "position")
+
+
+def with_adjusted_p(report: DataFrame) -> DataFrame:
+    """Add ``p_adjusted`` by Holm's method within each cohort and base the stars on it.
+
+    A cohort has one row per session, so its rows fit in one window.
+    """
+    p = chi2_upper_tail("chi_square", 1)
+    family = Window.partitionBy("cohort").orderBy(F.col("p_raw").asc_nulls_last())
+    tests = F.count("p_raw").over(Window.partitionBy("cohort"))
+    step = F.least(F.lit(1.0), (tests - F.rank().over(family) + 1) * F.col("p_raw"))
+    adjusted = round_half_even(F.max("step").over(family))
+    known = F.col("p_raw").isNotNull()
+    return (report.withColumn("p_raw", p).withColumn("step", step)
+            .withColumn("p_adjusted", F.when(known, adjusted))
+            .withColumn("significance", F.when(known, significance_stars("p_adjusted")))
+            .drop("p_raw", "step"))

@@ -54,7 +54,7 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
 
     report = RP.session_report(RP.outcome_cells(exposure_w), inputs.spec, baseline_cohort)
     report.write.mode("overwrite").partitionBy("cohort").parquet(paths.report)
-    back = spark.read.parquet(paths.report).select(*RP.REPORT_COLUMNS)
+    back = spark.read.schema(report.schema).parquet(paths.report).select(*RP.REPORT_COLUMNS)
     return paths, back
 
 

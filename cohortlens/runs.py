@@ -165,8 +165,8 @@ def max_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student, the earliest academic year among eligible rows."""
     _, plan = _plan(spark, data_dir)
-    return plan.profile.where(F.col("first_year").isNotNull()).select(
-        "cohort", "student_id", "first_year")
+    return plan.rows.groupBy(*C.KEYS).agg(F.min("academic_year").alias("first_year")).where(
+        F.col("first_year").isNotNull())
 
 
 def first_year_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +225,9 @@ def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible row with its student's first academic year."""
     _, plan = _plan(spark, data_dir)
-    fy = plan.profile.where(F.col("first_year").isNotNull()).select(*C.KEYS, "first_year")
+    # Dealt anew by another key, the students don't tie the join to one task each.
+    fy = plan.rows.groupBy(*C.KEYS).agg(F.min("academic_year").alias("first_year")).repartition(
+        "first_year", "student_id")
     return plan.rows.join(fy, C.KEYS, "left").select(
         "cohort", "student_id", "term", "season", "academic_year", "first_year")
 
@@ -431,6 +433,20 @@ def session_outcome_independence(spark: SparkSession, data_dir: str) -> DataFram
     return CT.independence_test(table, ["cohort"])
 
 
+def flag_by_outcome_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, test of independence of transfer-degree flag and outcome among report-year rows."""
+    inputs, exposed = _exposure_w(spark, data_dir)
+    yearly = exposed.join(inputs.spec.side("cohort", "report_year"), "cohort").where(
+        F.col("academic_year") == F.col("report_year"))
+    return CT.independence_test(CT.cells(yearly, "dta_flag", "outcome", ["cohort"], weight="weight"), ["cohort"])
+
+
+def session_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session tests with p-values adjusted for testing every session of a cohort."""
+    return RP.with_adjusted_p(multi_cohort_report(spark, data_dir)).select(
+        "cohort", "group_name", "chi_square", "p_value", "p_adjusted", "significance")
+
+
 # ---------------------------------------------------------------- roster contingency tables
 
 def _flag_by_code(spark, data_dir):
@@ -484,7 +500,7 @@ def _lines(spark, data_dir):
 def _ingest(spark, data_dir, layout, job):
     from cohortlens.sources import extracts as X
     from cohortlens.sources.storage import job_dir
-    good, _ = X.write_ingest(spark, _lines(spark, data_dir), layout, job_dir(spark, job))
+    good, _ = X.write_ingest(spark, _lines(spark, data_dir), layout, job_dir(spark, job, data_dir))
     return X.read_ingested(spark, good, layout)
 
 
@@ -524,7 +540,7 @@ def cohort_retention_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from cohortlens.plans.study import run_study
     from cohortlens.sources.storage import job_dir
-    _, report = run_study(spark, load_inputs(spark, data_dir), job_dir(spark, "retention_study"))
+    _, report = run_study(spark, load_inputs(spark, data_dir), job_dir(spark, "retention_study", data_dir))
     return report
 
 
@@ -532,14 +548,14 @@ def labelled_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled entry snapshot written as header CSV per cohort and read back."""
     from cohortlens.plans.study import export_snapshot_csv
     from cohortlens.sources.storage import job_dir
-    return export_snapshot_csv(load_inputs(spark, data_dir), job_dir(spark, "snapshot_csv"))
+    return export_snapshot_csv(load_inputs(spark, data_dir), job_dir(spark, "snapshot_csv", data_dir))
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session-joined snapshot written as header CSV per cohort and read back."""
     from cohortlens.plans.study import export_joined_csv
     from cohortlens.sources.storage import job_dir
-    return export_joined_csv(load_inputs(spark, data_dir), job_dir(spark, "joined_csv"))
+    return export_joined_csv(load_inputs(spark, data_dir), job_dir(spark, "joined_csv", data_dir))
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,7 +570,7 @@ def orientation_independence_study(spark: SparkSession, data_dir: str) -> DataFr
     from cohortlens.plans.study import roster_independence_study
     from cohortlens.sources.storage import job_dir
     _, tests = roster_independence_study(read_table(spark, data_dir, ROSTER),
-                                         job_dir(spark, "roster_independence"))
+                                         job_dir(spark, "roster_independence", data_dir))
     return tests
 
 

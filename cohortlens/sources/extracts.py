@@ -26,9 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line,
-# i.e. a comma outside any quoted field.
-_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A comma and the field after it, read from left to right; a quote that is never closed
+# reaches to the end of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _QUOTED = r'(?s)^".*"$'
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _BOM = "\ufeff"  # byte-order mark
@@ -84,7 +84,7 @@ def clean_text(line_no: Column, line: Column) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """Fields of a line split at commas outside double quotes, quotes still on."""
-    return F.split(text, _FIELD_SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def field_value(raw: Column) -> Column:
@@ -193,4 +193,7 @@ def write_ingest(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
 
 
 def read_ingested(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    return spark.read.parquet(path).select("file_name", "line_no", "cohort", *layout.columns)
+    """The good rows, none when no line was good."""
+    fields = ", ".join(f"{c} {t}" for _, c, t in layout.fields)
+    return spark.read.schema(f"file_name string, line_no int, {fields}, cohort int").parquet(path).select(
+        "file_name", "line_no", "cohort", *layout.columns)

@@ -9,6 +9,7 @@ error, because a machine-local folder would not be visible to other nodes.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,9 +58,9 @@ def work_root(spark: SparkSession) -> str:
     return f"{configured.rstrip('/')}/{_ROOT_NAME}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a job; reruns overwrite it."""
-    return f"{work_root(spark)}/{job}"
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of a job on one input folder; reruns on the same input overwrite it."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

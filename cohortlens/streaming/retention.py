@@ -163,10 +163,12 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     batch_cells = f"{state_dir}/cells/batch_id={batch_id}"
     cells = C.cell_counts(batch).withColumn("bucket", student_bucket(buckets))
     cells.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_cells)
-    mine = spark.read.parquet(batch_cells)
+    # A batch without eligible rows writes no file, so the schema is given.
+    mine = spark.read.schema(cells.schema).parquet(batch_cells)
     touched_buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
     touched = mine.select(*C.KEYS).distinct()
-    log = spark.read.parquet(f"{state_dir}/cells").where(
+    log_schema = StructType([*cells.schema.fields, StructField("batch_id", LongType())])
+    log = spark.read.schema(log_schema).parquet(f"{state_dir}/cells").where(
         (F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
     merged = (
         log.join(touched, C.KEYS, "left_semi")
