@@ -21,6 +21,8 @@ from cohortlens.llm.words import LETTERS, chunks, hash_words
 
 BUCKET_BITS = 20
 TERMS, FACTORS = 1024, 4
+#: Least chi-square statistic of a term's presence and the label; chance alone exceeds it once in 2,000 terms.
+CHI_SQUARE = 12
 #: Most labelled texts that the model learns from, drawn by a hash of their ids.
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
@@ -68,7 +70,7 @@ def training_labels(labels: DataFrame, seed: int = 0) -> DataFrame:
 def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
     """Learn from all texts (text, label 0 or 1) given; ``training_labels`` draws a bounded number.
 
-    The ``TERMS`` terms whose presence tells most about the label get weights.
+    The ``TERMS`` terms whose presence tells most about the label get weights, if it tells more than chance would.
     Without texts of both labels every score is the share of ones (0.5 without any).
     """
     table = texts.select(F.col("label").cast("double"), "text").mapInArrow(
@@ -88,11 +90,14 @@ def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
     expected = have * y.mean()
     telling = (ones - expected) ** 2 / np.maximum(expected * (1 - have / (len(y) + 1)), 1e-9) * (have >= 5)
     chosen = np.argsort(-telling, kind="stable")[:TERMS]
-    slots[chosen] = np.arange(TERMS)
+    chosen = chosen[telling[chosen] >= CHI_SQUARE]
+    slots[chosen] = np.arange(len(chosen))
     x = np.zeros((len(y), TERMS), np.float32)
     known = slots[bucket] < TERMS
     x[row[known], slots[bucket][known]] = 1
 
+    # With few texts, terms that happen to go with a label must not get much weight.
+    penalty = np.clip(2 / len(y), 1e-4, 1e-2)
     random = np.random.default_rng(seed)
     values = [np.array([model.bias]), weights, random.normal(0, 0.05, factors.shape)]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -102,8 +107,8 @@ def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
         sums = part @ values[2]
         raw = values[0] + part @ values[1] + 0.5 * ((sums ** 2).sum(1) - part @ (values[2] ** 2).sum(1))
         error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y[rows]) / len(rows)
-        slopes = [np.array([error.sum()]), part.T @ error + 1e-4 * values[1],
-                  part.T @ (error[:, None] * sums) - values[2] * (part.T @ error)[:, None] + 1e-3 * values[2]]
+        slopes = [np.array([error.sum()]), part.T @ error + penalty * values[1],
+                  part.T @ (error[:, None] * sums) - values[2] * (part.T @ error)[:, None] + 10 * penalty * values[2]]
         for k, slope in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * slope
             second[k] = 0.99 * second[k] + 0.01 * slope ** 2
