@@ -11,6 +11,10 @@ Documents with equal shingle sets are reduced to one first.  Candidates are
 compared within their band's bucket, where a document that already hangs
 together with the bucket's main component is compared with nothing more: only
 links that join components leave a task, never all pairs.
+
+A bucket too large for one task is dealt to several, which share an eighth of
+its documents so that its main component comes together.  Documents that stay
+outside it are then compared with all others of the bucket, block by block.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from cohortlens.llm.words import chunks, hash_words, mix
 WORDS = 5
 BANDS, ROWS = 21, 6
 CIRCLE_BITS = 20
-#: Most documents and shingles of a bucket that one comparison holds in memory.
+#: A comparison holds about this many documents without shingles, or shingles, in memory.
 GROUP_DOCS, GROUP_SHINGLES = 4096, 1 << 21
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -144,6 +148,30 @@ def _compare(percent: int, kind: pa.DataType):
     return run
 
 
+def _outsiders(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(bucket, part, doc) that bring documents outside their bucket's main component together with all others.
+
+    The bucket's documents (bucket, doc, load, parts) are cut into ``parts`` and
+    those outside into blocks; each part meets each block once.  Buckets that
+    hang together already are left out.
+    """
+    members = stored(members.join(found, F.col("doc") == F.col("node"), "left").select(
+        "bucket", "doc", "load", "parts", F.coalesce("component", "doc").alias("component")), "near-copies")
+    sizes = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    main = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("load", "component")).alias("main"), F.count("*").alias("components"),
+        F.ceil(F.sum("load") - F.max("load")).alias("blocks")).filter("components > 1")
+    main = main.select("bucket", "main", F.greatest("blocks", F.lit(1)).alias("blocks"))
+    part, block = (F.expr(f"pmod(xxhash64(doc, bucket), {n})") for n in ("parts", "blocks"))
+    with_all_blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                                  lambda b: part * F.col("blocks") + b)
+    with_all_parts = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                                 lambda p: p * F.col("blocks") + block)
+    meetings = F.when(F.col("component") == F.col("main"), with_all_blocks).otherwise(
+        F.array_union(with_all_blocks, with_all_parts))
+    return members.join(main, "bucket").select("bucket", F.explode(meetings).alias("part"), "doc")
+
+
 def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
 
@@ -154,8 +182,7 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     ignored; an empty table gives an empty result.
 
     Two documents at the threshold miss all bands with a probability of 5 in
-    100,000.  A bucket too large for one comparison is dealt to several by the
-    documents' other bands, so that similar ones meet again.
+    100,000.  Those that meet in a band are compared, however large its bucket.
     """
     rows = docs.select(col(id_col).alias("doc_id"), col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -165,23 +192,34 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
         F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands"))
     firsts = stored(firsts, "near-copies")
 
-    slots = firsts.select("doc", "n", "bands", F.posexplode("bands").alias("band", "bucket"))
-    slots = slots.select("doc", "n", "bucket", F.get("bands", F.pmod(F.col("band") + 1, F.lit(BANDS))).alias("other"))
+    load = F.lit(1 / GROUP_DOCS) + F.col("n") / GROUP_SHINGLES
+    slots = firsts.select("doc", load.alias("load"), F.explode("bands").alias("bucket"))
     buckets = slots.groupBy("bucket").agg(
-        F.count("*").alias("docs"), F.sum("n").alias("shingles"), F.bit_xor(F.xxhash64("doc")).alias("members"),
+        F.count("*").alias("docs"), F.ceil(F.sum("load")).alias("parts"), F.bit_xor(F.xxhash64("doc")).alias("members"),
         F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("members2")).filter("docs > 1")
     # Bands often gather the same documents; one of such buckets is enough.
-    buckets = buckets.groupBy("docs", "shingles", "members", "members2").agg(F.min("bucket").alias("bucket"))
-    parts = F.ceil(F.greatest(F.col("docs") / GROUP_DOCS, F.col("shingles") / GROUP_SHINGLES))
-    members = slots.join(buckets.select("bucket", parts.alias("parts")), "bucket").select(
-        "doc", "bucket", F.pmod(F.xxhash64("other"), "parts").alias("part"))
-    grouped = (members.join(rows, F.col("doc") == F.col("doc_id")).select("bucket", "part", "doc", "text")
-               .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
-    links = grouped.mapInArrow(_compare(percent, to_arrow_type(rows.schema["doc_id"].dataType)),
-                               f"u {kind}, v {kind}")
+    buckets = stored(buckets.groupBy("docs", "members", "members2").agg(
+        F.min("bucket").alias("bucket"), F.max("parts").alias("parts")).select("bucket", "parts"), "near-copies")
+    members = slots.join(buckets, "bucket")
+
+    def links(dealt: DataFrame) -> DataFrame:
+        """Links (u, v) within each part of a bucket, given (bucket, part, doc)."""
+        grouped = (dealt.join(rows, F.col("doc") == F.col("doc_id")).select("bucket", "part", "doc", "text")
+                   .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
+        return grouped.mapInArrow(_compare(percent, to_arrow_type(rows.schema["doc_id"].dataType)),
+                                  f"u {kind}, v {kind}")
+
+    place = F.xxhash64("doc", "bucket")
+    shared = (F.col("parts") > 1) & (F.pmod(F.xxhash64("bucket", "doc"), 8 * F.col("parts")) == 0)
+    found = components(links(members.select("bucket", "doc", F.explode(
+        F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(
+            F.array(F.pmod(place, "parts")))).alias("part"))))
+    outside = _outsiders(members.filter("parts > 1"), found)
+    if not outside.isEmpty():
+        found = components(found.toDF("u", "v").union(links(outside)))
 
     joined = firsts.select("set_key", "doc").join(
-        components(links), F.col("doc") == F.col("node"), "left").select(
+        found, F.col("doc") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(

@@ -80,7 +80,9 @@ def test_exact_copies(docs, none, texts):
     assert exact_copies.exact_copies(none).count() == 0
 
 
-def test_near_copies(docs, none, texts):
+@pytest.mark.parametrize("group_docs", [near_copies.GROUP_DOCS, 1])
+def test_near_copies(docs, none, texts, monkeypatch, group_docs):
+    monkeypatch.setattr(near_copies, "GROUP_DOCS", group_docs)
     sets = []
     for t in texts:
         w = _words(t)
