@@ -45,6 +45,15 @@ def left_join_null_safe(
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Join on ``keys``; other columns that both sides have get the side's suffix."""
+    clashing = (set(left.columns) & set(right.columns)) - set(keys)
+    left, right = (side.withColumnsRenamed({c: c + suffix for c in clashing})
+                   for side, suffix in zip((left, right), suffixes))
+    return left_join_null_safe(left, right, keys, how)
+
+
 def fill_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Zero-fill NULL counts in ``columns`` only; labels stay NULL."""
     return df.fillna(0, subset=list(columns))

@@ -111,8 +111,12 @@ def retention_by_group(cells: DataFrame, spec: CohortSpec, carry: tuple[str, ...
     ``carry`` names columns constant within a cohort (such as baseline shares)
     to keep on the result.
     """
-    yearly = report_year_cells(cells, spec)
-    counted = yearly.groupBy("cohort", "group_name").agg(
+    return count_outcomes(report_year_cells(cells, spec), ["cohort", "group_name"], carry)
+
+
+def count_outcomes(cells: DataFrame, by: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Retained, not-retained and total of the cells per ``by`` group, with the percentage."""
+    counted = cells.groupBy(*by).agg(
         F.sum(F.when(F.col("outcome") == RETAINED, F.col("n")).otherwise(0)).cast("long")
         .alias("retained"),
         F.sum(F.when(F.col("outcome") == NOT_RETAINED, F.col("n")).otherwise(0)).cast("long")
