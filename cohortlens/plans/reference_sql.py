@@ -1,9 +1,9 @@
 """Reference SQL for the study's queries, for checking the Spark plans.
 
-The SQL follows the study step by step with joins (a summary per student
-joined back to the rows, rows multiplied as the joins multiply them), so it is
-independent of the windowed, weighted Spark plans.  It is written for DuckDB
-over the input tables registered as views under their table names.
+Each student's raw rows give one row of counts, from which status and outcome
+follow; entry rows are then repeated one by one.  The Spark plans work on counted
+cells with weights instead.  The SQL is written for DuckDB over the input tables
+registered as views under their table names.
 
 DuckDB has no chi-square distribution; its upper tail is 1 minus the series
 P(a, h) = sum over j of exp(-h + (a + j) ln h - lgamma(a + j + 1)) with
@@ -40,67 +40,39 @@ years AS (
 )"""
 
 PROFILE = YEARS + """,
-top AS (
-  SELECT cohort, student_id, max(quarters) AS max_quarters FROM years
-  GROUP BY cohort, student_id HAVING count(*) = count(quarters)
+placed AS (
+  SELECT *, max(quarters) OVER student AS most, min(academic_year) OVER student AS first_year,
+         min(term) FILTER (season = 'Fall') OVER student AS first_fall
+  FROM years WINDOW student AS (PARTITION BY cohort, student_id)
 ),
-maxterm AS (
-  SELECT y.cohort, y.student_id, y.quarters AS max_quarters
-  FROM years y JOIN top t ON t.cohort = y.cohort AND t.student_id = y.student_id
-  WHERE y.quarters = t.max_quarters
-),
-minyr AS (
-  SELECT cohort, student_id, min(academic_year) AS first_year FROM years
-  GROUP BY cohort, student_id HAVING count(academic_year) > 0
-),
-fyterms AS (
-  SELECT y.cohort, y.student_id, CAST(count(*) AS BIGINT) AS first_year_terms
-  FROM years y JOIN minyr m ON m.cohort = y.cohort AND m.student_id = y.student_id
-  WHERE y.season <> 'Summer' AND y.academic_year = m.first_year
-  GROUP BY y.cohort, y.student_id
-),
-falls AS (
-  SELECT cohort, student_id, min(term) AS first_fall, min(term) + 10 AS target_term
-  FROM years WHERE season = 'Fall' GROUP BY cohort, student_id
-),
-returns AS (
-  SELECT y.cohort, y.student_id
-  FROM years y JOIN falls f ON f.cohort = y.cohort AND f.student_id = y.student_id
-  WHERE y.term = f.target_term
-),
-chain AS (
-  SELECT t.cohort, t.student_id, t.max_quarters, f.first_year_terms,
-         r.student_id IS NOT NULL AS returned
-  FROM maxterm t
-  LEFT JOIN fyterms f ON f.cohort = t.cohort AND f.student_id = t.student_id
-  LEFT JOIN returns r ON r.cohort = t.cohort AND r.student_id = t.student_id
-),
-labelled_chain AS (
-  SELECT c.*,
-    CASE WHEN NOT c.returned AND c.max_quarters <= 3 THEN 'Drop'
-         WHEN NOT c.returned AND c.max_quarters > 3 THEN 'Stop-Out'
-         WHEN c.returned AND c.first_year_terms < 3 THEN 'Stop-Out'
-         WHEN c.returned AND c.first_year_terms >= 3 THEN 'Retained' END AS status,
-    CASE WHEN NOT c.returned THEN 'Drop/Trans/Stop'
-         WHEN c.returned AND c.first_year_terms IS NOT NULL THEN 'Retained' END AS outcome
-  FROM chain c
+students AS (
+  SELECT cohort, student_id, most AS max_quarters, first_year, first_fall, first_fall + 10 AS target_term,
+         bool_and(quarters IS NOT NULL) AS complete,
+         count(*) FILTER (quarters = most) AS tie_rows,
+         nullif(count(*) FILTER (season <> 'Summer' AND academic_year = first_year), 0) AS first_year_terms,
+         count(*) FILTER (term = first_fall + 10) AS return_rows
+  FROM placed GROUP BY ALL
 ),
 status AS (
-  SELECT cohort, student_id, any_value(max_quarters) AS max_quarters,
-         any_value(first_year_terms) AS first_year_terms, bool_or(returned) AS returned,
-         CAST(count(*) AS BIGINT) AS multiplicity, any_value(status) AS status,
-         any_value(outcome) AS outcome
-  FROM labelled_chain GROUP BY cohort, student_id
+  SELECT cohort, student_id, max_quarters, tie_rows, first_year_terms, return_rows > 0 AS returned,
+         tie_rows * greatest(return_rows, 1) AS multiplicity,
+         CASE WHEN return_rows = 0 THEN if(max_quarters > 3, 'Stop-Out', 'Drop')
+              WHEN first_year_terms IS NOT NULL THEN if(first_year_terms < 3, 'Stop-Out', 'Retained')
+              END AS status,
+         CASE WHEN return_rows = 0 THEN 'Drop/Trans/Stop'
+              WHEN first_year_terms IS NOT NULL THEN 'Retained' END AS outcome
+  FROM students WHERE complete
 )"""
 
 SNAPSHOT = PROFILE + """,
 snapshot AS (
-  SELECT y.cohort, y.student_id, y.admit_type, y.admit_term, y.term, y.term_name, y.quarters,
-         y.academic_year, c.status, c.outcome
-  FROM years y
-  JOIN cohort_spec s ON s.cohort = y.cohort AND y.term = s.entry_term
-  LEFT JOIN labelled_chain c ON c.cohort = y.cohort AND c.student_id = y.student_id
-  WHERE y.quarters = 1
+  SELECT * EXCLUDE (copy) FROM (
+    SELECT y.cohort, y.student_id, y.admit_type, y.admit_term, y.term, y.term_name, y.quarters,
+           y.academic_year, p.status, p.outcome, unnest(range(coalesce(p.multiplicity, 1))) AS copy
+    FROM years y
+    JOIN cohort_spec s ON s.cohort = y.cohort AND s.entry_term = y.term
+    LEFT JOIN status p ON p.cohort = y.cohort AND p.student_id = y.student_id
+    WHERE y.quarters = 1)
 ),
 joined_raw AS (
   SELECT s.cohort, s.student_id, s.admit_term, s.admit_type, s.academic_year, s.status,
@@ -253,19 +225,19 @@ ELIGIBLE_RECORDS = _with(ELIGIBLE, "SELECT * FROM eligible")
 ACADEMIC_YEAR = _with(YEARS, """SELECT cohort, student_id, term, term_name, quarters, season,
   calendar_year, academic_year FROM years""")
 
-MAX_TENURE = _with(PROFILE, """SELECT t.cohort, t.student_id, t.max_quarters,
-  CAST(count(*) AS BIGINT) AS tie_rows FROM maxterm t GROUP BY ALL""")
+MAX_TENURE = _with(PROFILE, "SELECT cohort, student_id, max_quarters, tie_rows FROM status")
 
-FIRST_YEAR = _with(PROFILE, "SELECT cohort, student_id, first_year FROM minyr")
+FIRST_YEAR = _with(PROFILE, """SELECT cohort, student_id, first_year FROM students
+  WHERE first_year IS NOT NULL""")
 
-FIRST_YEAR_TERMS = _with(PROFILE, "SELECT cohort, student_id, first_year_terms FROM fyterms")
+FIRST_YEAR_TERMS = _with(PROFILE, """SELECT cohort, student_id, first_year_terms FROM students
+  WHERE first_year_terms IS NOT NULL""")
 
-RETURN_TARGET = _with(PROFILE, "SELECT cohort, student_id, first_fall, target_term FROM falls")
+RETURN_TARGET = _with(PROFILE, """SELECT cohort, student_id, first_fall, target_term FROM students
+  WHERE first_fall IS NOT NULL""")
 
-RETURNED_FLAG = _with(PROFILE, """SELECT f.cohort, f.student_id, f.target_term,
-  count(r.student_id) > 0 AS returned, CAST(count(r.student_id) AS BIGINT) AS return_rows
-  FROM falls f LEFT JOIN returns r ON r.cohort = f.cohort AND r.student_id = f.student_id
-  GROUP BY ALL""")
+RETURNED_FLAG = _with(PROFILE, """SELECT cohort, student_id, target_term, return_rows > 0 AS returned,
+  return_rows FROM students WHERE first_fall IS NOT NULL""")
 
 RETENTION_STATUS = _with(PROFILE, """SELECT cohort, student_id, max_quarters, first_year_terms,
   returned, multiplicity, status FROM status""")
@@ -369,17 +341,18 @@ WHERE o.cohort = 1149
 # ---------------------------------------------------------------- joins and selections
 
 LEFT_JOIN = _with(PROFILE, """SELECT y.cohort, y.student_id, y.term, y.season, y.academic_year,
-  m.first_year FROM years y LEFT JOIN minyr m ON m.cohort = y.cohort AND m.student_id = y.student_id""")
+  m.first_year FROM years y LEFT JOIN students m ON m.cohort = y.cohort AND m.student_id = y.student_id""")
 
-LEFT_JOIN_CHAIN = _with(PROFILE, """SELECT cohort, student_id, max_quarters, first_year_terms, returned
-  FROM chain""")
+LEFT_JOIN_CHAIN = _with(PROFILE, """SELECT * EXCLUDE (copy) FROM (
+  SELECT cohort, student_id, max_quarters, first_year_terms, returned, unnest(range(multiplicity)) AS copy
+  FROM status)""")
 
 ROWS_AT_GROUP_MAX = _with(PROFILE, """SELECT y.cohort, y.student_id, y.term, y.term_name, y.quarters
-  FROM years y JOIN top t ON t.cohort = y.cohort AND t.student_id = y.student_id
-  WHERE y.quarters = t.max_quarters""")
+  FROM years y JOIN status p ON p.cohort = y.cohort AND p.student_id = y.student_id
+  WHERE y.quarters = p.max_quarters""")
 
 ROW_AT_GROUP_MIN_YEARS = _with(PROFILE, """SELECT cohort, student_id, first_year AS academic_year
-  FROM minyr""")
+  FROM students WHERE first_year IS NOT NULL""")
 
 NULL_LOGIC = _with(PROFILE, """SELECT cohort, student_id, status IS NULL AS unlabelled,
   (NOT returned) AND max_quarters <= 3 AS short_no_return,

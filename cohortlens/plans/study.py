@@ -85,7 +85,8 @@ def join_audit(snapshot_w: DataFrame, roster: DataFrame, spec: CohortSpec) -> Da
     """
     keys = C.JOIN_KEYS
     right = roster.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
-    left_keys = snapshot_w.groupBy(*keys).agg(F.sum("weight").alias("__rows"))
+    # Both sides of the audit read these keys; stored, they cost one pass over the history.
+    left_keys = cut_lineage(snapshot_w.groupBy(*keys).agg(F.sum("weight").alias("__rows")))
     matched = left_join_null_safe(left_keys, right, keys)
     left_side = matched.groupBy("cohort").agg(
         F.sum("__rows").cast("long").alias("rows_in"),

@@ -20,7 +20,8 @@ from cohortlens.operators import relational as R
 from cohortlens.plans import cohorts as C
 from cohortlens.plans import reports as RP
 from cohortlens.sources.storage import cut_lineage
-from cohortlens.sources.tables import HISTORY, ROSTER, load_inputs, load_spec, read_table
+from cohortlens.sources.tables import (COHORT_SPEC, HISTORY, ROSTER, CohortSpec, load_inputs, load_spec,
+                                       read_table)
 
 # The cohort whose declared levels and baseline the single-cohort views use.
 FIRST_COHORT = 1149
@@ -413,7 +414,11 @@ def multi_cohort_report_fixed_baseline(spark: SparkSession, data_dir: str) -> Da
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-session report of the first cohort, with its declared levels and own baseline."""
-    return multi_cohort_report(spark, data_dir).where(F.col("cohort") == FIRST_COHORT)
+    history, roster, spec = (read_table(spark, data_dir, name).where(F.col("cohort") == FIRST_COHORT)
+                             for name in (HISTORY, ROSTER, COHORT_SPEC))
+    spec = CohortSpec(spec)
+    exposure_w = C.build(history, spec).exposure_w(roster, spec)
+    return RP.session_report(cut_lineage(RP.outcome_cells(exposure_w)), spec)
 
 
 def order_by_levels(spark: SparkSession, data_dir: str) -> DataFrame:
