@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import col, read
+from cohortlens.llm.tables import among_smallest, col, read
 from cohortlens.llm.words import bytes_of, chunks
 
 #: Related languages by their codes; a language that isn't listed is a family of its own.
@@ -135,9 +135,13 @@ def fit(texts: DataFrame) -> LanguageModel:
 
 def training_ids(docs: DataFrame) -> DataFrame:
     """(id, lang) of at most ``TRAINING_ROWS`` rows of docs (doc_id, lang) for each language that isn't null."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return docs.filter("lang is not null").select("doc_id", "lang", F.row_number().over(order).alias("n")).filter(
-        F.col("n") <= TRAINING_ROWS).select(F.col("doc_id").alias("id"), "lang")
+    known = docs.filter("lang is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # One row per language: no more than the model has machines for.
+    shares = F.broadcast(known.groupBy("lang").agg((F.lit(2.0 * TRAINING_ROWS) / F.count("*")).alias("share")))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    return known.join(shares, "lang").filter(among_smallest(F.col("draw"), F.col("share"))).select(
+        F.col("doc_id").alias("id"), "lang", F.row_number().over(order).alias("n")).filter(
+        F.col("n") <= TRAINING_ROWS).drop("n")
 
 
 def predict(texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

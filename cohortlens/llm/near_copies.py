@@ -178,8 +178,9 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     Documents link when the Jaccard similarity of their shingle sets is at least
     ``percent`` / 100; component_id is the smallest id reachable over links, and
     that document is kept.  Null and wordless texts link with nothing.  Rows that
-    repeat an id count as one document.  Ids must not be null.  Other columns are
-    ignored; an empty table gives an empty result.
+    repeat an id count as one document.  A row without an id can't be named in a
+    link, so it only belongs to documents with the same shingles.  Other columns
+    are ignored; an empty table gives an empty result.
 
     Two documents at the threshold miss all bands with a probability of 5 in
     100,000.  Those that meet in a band are compared, however large its bucket.
@@ -223,7 +224,7 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
         "set_key", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,15 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def among_smallest(draw: Column, share: Column) -> Column:
+    """True for about ``share`` of all rows: those whose 64-bit hash ``draw`` is smallest.
+
+    Who wants the few rows with the smallest hashes can leave most others out
+    where they lie, so that only a bounded number meets in one task.
+    """
+    return draw.cast("double") <= (2 * share - 1) * F.lit(2.0 ** 63)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 

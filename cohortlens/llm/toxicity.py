@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import col, read
+from cohortlens.llm.tables import among_smallest, col, read
 from cohortlens.llm.words import LETTERS, chunks, hash_words
 
 BUCKET_BITS = 20
@@ -63,8 +63,10 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def training_labels(labels: DataFrame, seed: int = 0) -> DataFrame:
     """(id, label) of at most ``TRAINING_ROWS`` rows of labels (doc_id, label) that aren't null."""
-    return labels.filter("label is not null").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(
-        TRAINING_ROWS).select(F.col("doc_id").alias("id"), "label")
+    known = labels.filter("label is not null").select(
+        F.col("doc_id").alias("id"), "label", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    share = F.lit(2.0 * TRAINING_ROWS / max(1, known.count()))
+    return known.filter(among_smallest(F.col("draw"), share)).orderBy("draw", "id").limit(TRAINING_ROWS).drop("draw")
 
 
 def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:

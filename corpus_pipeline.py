@@ -31,8 +31,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies.near_copies(docs).filter("not kept"))
+    """Keep the document with the smallest id of each group of near copies, and one row of each repeated one."""
+    kept = _without(docs, near_copies.near_copies(docs).filter("not kept"))
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated id")).count().filter("count > 1").select("repeated id")
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("repeated id"))
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Repeat or leave out documents so that sources meet their share of the mix."""
     sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing")
     mix = mixing.mix_sources(sizes, mixing.repeating_weights(sizes), 1.5, 2.0)
-    times = mix.filter("copies > 0").select(F.col("doc_id").alias("mixed id"), F.col("copies").alias("mixed copies"))
-    repeated = docs.join(times, docs["doc_id"] == F.col("mixed id"))
+    # Rows that share an id are repeated alike.
+    times = mix.groupBy(F.col("doc_id").alias("mixed id")).agg(F.max("copies").alias("mixed copies")).filter(
+        "`mixed copies` > 0")
+    repeated = docs.join(times, docs["doc_id"].eqNullSafe(F.col("mixed id")))
     return repeated.withColumn("mixed copies", F.explode(F.sequence(F.lit(1), "mixed copies"))).select(
         *[docs[f"`{c}`"] for c in docs.columns])
 

@@ -285,3 +285,16 @@ def test_exchange_ends_where_no_move_helps():
         moved = of.copy()
         moved[unit] = new
         assert likelihood(moved) <= likelihood(of) + 1e-6
+
+
+def test_training_draws_keep_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 50)
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 50)
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "sv").when(
+        F.col("id") % 500 == 1, "da").when(F.col("id") % 7 > 0, "en").alias("lang"), (F.col("id") % 2).alias("label"))
+    rows = rows.withColumns({"a": F.xxhash64("doc_id"), "b": F.xxhash64("doc_id", F.lit(0))})
+    table = rows.toPandas()
+    expected = table.dropna(subset="lang").sort_values("a").groupby("lang").head(50)
+    found = {(r.id, r.lang) for r in language.training_ids(rows).collect()}
+    assert found == set(zip(expected["doc_id"], expected["lang"]))
+    assert {r.id for r in toxicity.training_labels(rows).collect()} == set(table.sort_values("b").head(50)["doc_id"])

@@ -17,3 +17,20 @@ def test_an_empty_corpus_passes_through(spark, small_dir):
     docs = read(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, small_dir):
+    # Texts are made up for this test.
+    long = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, long), (1, long), (2, long + " end"), (3, "an own short text"), (3, "another text of that id"),
+            (None, "a text without an id"), (None, long), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, "x") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, size string")
+    found = corpus_pipeline.drop_near_copies(spark, docs, small_dir)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in found.collect()) == sorted(
+        (i or 0, t or "") for i, t in rows[:1] + rows[3:])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert set(stage(spark, docs, small_dir).collect()) <= set(docs.collect())
+    mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
+    assert mixed.filter("doc_id = 1").count() <= 2 * 2
