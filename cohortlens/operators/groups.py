@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.relational import left_join_null_safe
 
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """All rows tied at their group's maximum ``value``, repeats kept.
+    """All rows tied at their group's maximum ``value``, repeats kept; NULL keys are a group.
 
     A group with any NULL ``value`` contributes nothing, as a maximum over a
     column with a missing value is itself missing.
@@ -31,7 +32,7 @@ def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
         .where("__complete")
         .drop("__complete")
     )
-    return df.join(tops, keys + [value], "left_semi")
+    return left_join_null_safe(df, tops, keys + [value], "left_semi")
 
 
 def row_at_group_min(

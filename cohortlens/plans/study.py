@@ -19,6 +19,7 @@ from cohortlens.operators import contingency as CT
 from cohortlens.operators.relational import left_join_null_safe
 from cohortlens.plans import cohorts as C
 from cohortlens.plans import reports as RP
+from cohortlens.sources import extracts as X
 from cohortlens.sources.csv_io import round_trip
 from cohortlens.sources.storage import cut_lineage
 from cohortlens.sources.tables import CohortSpec, StudyInputs
@@ -58,6 +59,26 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
     return paths, back
 
 
+def study_files(spark: SparkSession, path: str, spec: CohortSpec, out_dir: str) -> DataFrame:
+    """The per-session report of every cohort, straight from the folder of delivered CSV files.
+
+    Files are told apart by their names, ``history_<cohort>_<n>.csv`` and
+    ``orientation_<cohort>_<n>.csv``; the order of their columns doesn't matter.
+    Writes the good rows and the bad lines of both kinds under ``out_dir``.
+    """
+    tables = []
+    for layout in (X.HISTORY_LAYOUT, X.ORIENTATION_LAYOUT):
+        rows, out = X.file_rows(X.read_files(spark, path), layout), f"{out_dir}/{layout.prefix.rstrip('_')}"
+        rows.where("reason is not null").select("file_name", "line", "reason").write.mode("overwrite").parquet(
+            f"{out}_quarantine")
+        good = rows.where("reason is null").select("cohort", *layout.columns)
+        good.write.mode("overwrite").parquet(f"{out}_rows")
+        tables.append(spark.read.schema(good.schema).parquet(f"{out}_rows"))
+    history, roster = tables
+    exposure_w = C.build(history, spec).exposure_w(roster, spec)
+    return RP.session_report(cut_lineage(RP.outcome_cells(exposure_w)), spec)
+
+
 def export_snapshot_csv(inputs: StudyInputs, path: str) -> DataFrame:
     """Write the labelled entry snapshot as header CSV per cohort; return it read back."""
     plan = C.build(inputs.history, inputs.spec)

@@ -229,7 +229,7 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     # Dealt anew by another key, the students don't tie the join to one task each.
     fy = plan.rows.groupBy(*C.KEYS).agg(F.min("academic_year").alias("first_year")).repartition(
         "first_year", "student_id")
-    return plan.rows.join(fy, C.KEYS, "left").select(
+    return R.left_join_null_safe(plan.rows, fy, C.KEYS).select(
         "cohort", "student_id", "term", "season", "academic_year", "first_year")
 
 

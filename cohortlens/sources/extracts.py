@@ -33,6 +33,8 @@ _QUOTED = r'(?s)^".*"$'
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _BOM = "\ufeff"  # byte-order mark
 _NA = "NA"
+# Headers of all files together, beyond which lines find theirs by a shuffle.
+HEADER_BROADCAST_MAX_CHARS = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -121,9 +123,12 @@ def _prepared(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _validated(lines: DataFrame, layout: Layout) -> DataFrame:
-    df = _prepared(lines, layout)
-    n = len(layout.fields)
     values = {c: F.get(F.col("__fields"), i) for i, (_, c, _) in enumerate(layout.fields)}
+    return _checked(_prepared(lines, layout), layout, values, F.lit(len(layout.fields)))
+
+
+def _checked(df: DataFrame, layout: Layout, values: dict[str, Column], n: Column) -> DataFrame:
+    """Add typed columns, the cohort and the reason why a line of ``__fields`` is bad, if it is."""
     bad_any = F.lit(False)
     for _, c, t in layout.fields:
         if t != "string":
@@ -157,6 +162,52 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return bad_lines(lines, HISTORY_LAYOUT).unionByName(bad_lines(lines, ORIENTATION_LAYOUT))
 
 
+def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines with their file's header (file_name, __header); only headers of a small measured size are broadcast."""
+    size = headers.agg(F.sum(F.length("file_name") + F.length(F.array_join("__header", ",")))).first()[0] or 0
+    side = F.broadcast(headers) if size <= HEADER_BROADCAST_MAX_CHARS else headers
+    return data.join(side, "file_name", "left")
+
+
+def _at_name(name: str) -> Column:
+    """The field below the header ``name``; NULL when the line or the header lacks it."""
+    pos = F.array_position(F.col("__header"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.get(F.col("__fields"), pos - 1))
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line) for the lines of all files in a folder, or of one file."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+def file_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Rows of one kind of delivered file (file_name, line), fields matched by header name.
+
+    Returns file_name, line, cohort, the layout's columns and ``reason``, which
+    is NULL for good lines.  Large files are read in pieces, so a header is
+    known by its content: the line whose fields name all columns.  It is no
+    data, even when repeated.  All lines of a file without one are bad, with
+    the reason ``no_header``.
+    """
+    names = F.array(*[F.lit(name) for name, _, _ in layout.fields])
+    kind = lines.where(F.col("file_name").startswith(layout.prefix))
+
+    def fields(line_no: int) -> Column:
+        return F.transform(raw_fields(clean_text(F.lit(line_no), F.col("line"))), field_value)
+
+    may_be_header = F.lit(True)
+    for name, _, _ in layout.fields:
+        may_be_header = may_be_header & F.col("line").contains(name)
+    is_header = F.when(may_be_header, F.size(F.array_except(names, fields(1))) == 0).otherwise(False)
+    headers = kind.where(may_be_header).where(is_header).groupBy("file_name").agg(F.min(fields(1)).alias("__header"))
+    data = kind.where(~is_header & (clean_text(F.lit(2), F.col("line")) != "")).withColumn("__fields", fields(2))
+    values = {c: _at_name(name) for name, c, _ in layout.fields}
+    checked = _checked(_join_headers(data, headers), layout, values, F.size("__header"))
+    return checked.select("file_name", "line", "cohort", *layout.columns, F.when(
+        F.col("__header").isNull(), "no_header").otherwise(F.col("reason")).alias("reason"))
+
+
 def lenient_scan(lines: DataFrame, layout: Layout) -> DataFrame:
     """Read the data lines by header name, as a plain CSV reader would.
 
@@ -170,11 +221,10 @@ def lenient_scan(lines: DataFrame, layout: Layout) -> DataFrame:
         "file_name", F.transform(raw_fields(text), field_value).alias("__header")
     )
     data = _prepared(lines, layout)
-    joined = data.join(headers, "file_name", "left")
+    joined = _join_headers(data, headers)
     out = {}
     for name, c, t in layout.fields:
-        pos = F.array_position(F.col("__header"), F.lit(name)).cast("int")
-        v = F.when(pos > 0, F.get(F.col("__fields"), pos - 1))
+        v = _at_name(name)
         out[c] = v if t == "string" else whole_number(v, t)
     return joined.withColumns(out).select("file_name", "line_no", *layout.columns)
 

@@ -38,6 +38,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cohortlens.operators.relational import left_join_null_safe
 from cohortlens.plans import cohorts as C
 from cohortlens.plans import reports as RP
 from cohortlens.sources.tables import CohortSpec
@@ -110,7 +111,7 @@ def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows of the latest batch that touched each student."""
     log = spark.read.parquet(table_dir)
     latest = log.groupBy(*C.KEYS).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, C.KEYS + ["batch_id"], "left_semi")
+    return left_join_null_safe(log, latest, C.KEYS + ["batch_id"], "left_semi")
 
 
 def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     spark = batch.sparkSession
     batch_cells = f"{state_dir}/cells/batch_id={batch_id}"
     cells = C.cell_counts(batch).withColumn("bucket", student_bucket(buckets))
-    cells.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_cells)
+    # Spark splits large buckets among tasks and joins small ones, by their measured size.
+    cells.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(batch_cells)
     # A batch without eligible rows writes no file, so the schema is given.
     mine = spark.read.schema(cells.schema).parquet(batch_cells)
     touched_buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
@@ -171,7 +173,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     log = spark.read.schema(log_schema).parquet(f"{state_dir}/cells").where(
         (F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
     merged = (
-        log.join(touched, C.KEYS, "left_semi")
+        left_join_null_safe(log, touched, C.KEYS, "left_semi")
         .groupBy(*C.CELL_KEYS)
         .agg(F.sum("n").cast("long").alias("n"))
     )

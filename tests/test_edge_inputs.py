@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import terms
 from cohortlens.operators import contingency as CT
+from cohortlens.operators.groups import rows_at_group_max
 from cohortlens.plans import cohorts as C
 from cohortlens.plans import reports as RP
 from cohortlens.plans import study
@@ -91,3 +92,9 @@ def test_jobs_without_rows_give_empty_tables(spark):
 
 def test_each_input_has_its_own_job_folder(spark):
     assert storage.job_dir(spark, "job", "/a") == storage.job_dir(spark, "job", "/a") != storage.job_dir(spark, "job", "/b")
+
+
+def test_rows_without_a_student_id_are_one_student(spark):
+    rows = spark.createDataFrame([(1149, None, 1), (1149, None, 3), (1149, 5, 2)], "cohort int, student_id long, quarters int")
+    found = rows_at_group_max(rows, ["cohort", "student_id"], "quarters").collect()
+    assert {(r.student_id, r.quarters) for r in found} == {(None, 3), (5, 2)}

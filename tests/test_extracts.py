@@ -60,7 +60,7 @@ def brute_force(rows, layout):
         if not file_name.startswith(layout.prefix):
             continue
         text = line
-        if line_no == 1 and text.startswith("﻿"):
+        if line_no == 1 and text.startswith("\ufeff"):
             text = text[1:]
         if text.endswith("\r"):
             text = text[:-1]
@@ -175,3 +175,24 @@ def test_lenient_scan_maps_fields_by_header(spark):
     r = X.lenient_scan(lines, X.HISTORY_LAYOUT).first()
     assert (r.student_id, r.admit_type, r.admit_term, r.term, r.term_name, r.quarters,
             r.major_desc) == (42, "TR", 1166, 1169, "Fall 2016", 1, "Music")
+
+
+def test_delivered_files_match_columns_by_header(spark, tmp_path):
+    names = [name for name, _, _ in X.HISTORY_LAYOUT.fields]
+    header = ",".join(names)
+    files = {
+        "history_1149_1.csv": ["\ufeff" + header, '7,TR,1149,1149,"Fall 2014",1,"Art, Music"', header, "",
+                               "7,TR,1149,11S9,Fall 2014,1,Art", "7,TR"],
+        "history_1159_1.csv": [",".join(reversed(names)) + "\r", "Art,NA,Fall 2015,1159,1159,TR,8\r"],
+        "history_1169_1.csv": ["9,TR,1169,1169,Fall 2016,1,Art"],
+        "orientation_1149_1.csv": ["not,read,here"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    rows = X.file_rows(X.read_files(spark, str(tmp_path)), X.HISTORY_LAYOUT).drop("file_name").collect()
+    good = {tuple(r)[1:-1] for r in rows if r.reason is None}
+    assert good == {(1149, 7, "TR", 1149, 1149, "Fall 2014", 1, "Art, Music"),
+                    (1159, 8, "TR", 1159, 1159, "Fall 2015", None, "Art")}
+    assert sorted((r.line, r.reason) for r in rows if r.reason) == [
+        ("7,TR", "field_count"), ("7,TR,1149,11S9,Fall 2014,1,Art", "bad_number"),
+        ("9,TR,1169,1169,Fall 2016,1,Art", "no_header")]
