@@ -79,7 +79,9 @@ class Encoder:
 
     A byte-level vocabulary splits text into words before it joins bytes to
     tokens, so text is encoded word by word and most words are looked up.  Other
-    kinds of tokenizers encode texts whole.  Ids are the same either way.
+    kinds of tokenizers encode texts whole, as do texts that contain an added
+    token such as an end mark, which has an id of its own.  Ids are the same
+    either way.
     """
 
     def __init__(self, path: str):
@@ -87,18 +89,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         kind = spec.get("pre_tokenizer") or {}
         self.by_word = (spec.get("normalizer") is None and kind.get("type") == "ByteLevel"
                         and kind.get("use_regex", True) and not kind.get("add_prefix_space"))
+        self.added = [t["content"] for t in spec.get("added_tokens") or []]
         self.words = _Words(self.tokenizer, self.code)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned integers of the encoder's width."""
-        if not self.by_word or not _split_is_exact(text):
+        if not self.by_word or any(t in text for t in self.added) or not _split_is_exact(text):
             return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         ids = b"".join(map(self.words.__getitem__, _SPLIT.findall(text)))
         self.words.forget()

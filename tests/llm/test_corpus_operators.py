@@ -160,7 +160,6 @@ def test_token_files_round_trip(spark, docs, none, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, folder = Tokenizer.from_file(path), storage.run_dir(spark, "tokens")
-    tokenizer.encode_special_tokens = True
     index = token_files.write_tokens(docs, path, folder, length=64)
     expected, start = [], 0
     for i, t in enumerate(texts):
@@ -175,6 +174,17 @@ def test_token_files_round_trip(spark, docs, none, texts):
     assert token_files.read_tokens(token_files.write_tokens(none, path, empty), empty).count() == 0
 
 
+def test_added_tokens_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.Encoder(path)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "a <|endoftext| > b"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.code).tolist() == ids
+        assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_archives_round_trip_and_revisit(spark):
     big = "<p>é" * 400
     pages = [(1, "http://a.example/x y", big), (2, None, big), (3, "http://b.example", "small"), (4, "u", "small"),
