@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import among_smallest, col, read
@@ -144,6 +144,11 @@ def training_ids(docs: DataFrame) -> DataFrame:
         F.col("n") <= TRAINING_ROWS).drop("n")
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score) for every row.
 
@@ -161,7 +166,7 @@ def predict(texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                                    pa.array(np.concatenate(scores))], ["doc_id", "has_letter", "lang_pred", "score"])
 
     rows = texts.select(col(id_col).alias("doc_id"), col(text_col).alias("text"),
-                        F.coalesce(col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+                        has_letter(col(text_col)).alias("has_letter"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(run, f"doc_id {kind}, has_letter boolean, lang_pred string, score double")
     return found.select("doc_id", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),

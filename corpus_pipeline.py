@@ -25,8 +25,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
-    found = language.predict(docs, language.learn(docs))
+    """Drop documents in no language: null texts and those without a letter.
+
+    All others are kept, whatever their language, also when no document has a
+    ``lang`` to learn from.
+    """
+    model = language.learn(docs)
+    if not model.families:
+        return docs.filter(language.has_letter(F.col("text")))
+    found = language.predict(docs, model)
     return _without(docs, found.filter(F.col("lang_pred") == language.UNKNOWN))
 
 

@@ -34,3 +34,11 @@ def test_repeated_rows_and_rows_without_an_id(spark, small_dir):
         assert set(stage(spark, docs, small_dir).collect()) <= set(docs.collect())
     mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
     assert mixed.filter("doc_id = 1").count() <= 2 * 2
+
+
+def test_a_corpus_without_languages_keeps_texts_with_letters(spark, small_dir):
+    # Texts are made up for this test.
+    rows = [(1, "some words"), (2, "12 ..."), (3, None), (4, "é")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, small_dir)
+    assert found.columns == docs.columns and {r.doc_id for r in found.collect()} == {1, 4}
