@@ -1,73 +1,154 @@
 """Licences of the files of a source tree.
 
-Every line that mentions licensing is compared with licence templates by the
-cosine of sparse TF-IDF vectors.  A file without a licence of its own takes that
-of the licence file in the nearest folder above it.
+Texts are compared with licence templates by the cosine of sparse TF-IDF
+vectors: with whole licence texts, and with notices, standard headers, titles and
+SPDX identifiers wherever in a text they may stand.  A file without a licence of
+its own takes that of the licence file in the nearest folder above it.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import stored
 
-#: Notices as the licences' authors recommend them, by SPDX identifier.
+_GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+        "License as published by the Free Software Foundation, either version {2} of the License, or (at your option) "
+        "any later version.")
+_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+         "License version {0} as published by the Free Software Foundation.")
+#: Notices, standard headers and titles by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "This work is licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This program is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license"],
+    "CC-BY-4.0": ["This work is licensed under CC BY 4.0",
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License",
+                  "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["This work is licensed under CC BY-NC 4.0",
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["This work is licensed under CC BY-SA 4.0",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2", _GNU.format("program", "", 2),
+                _ONLY.format(2), "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["This program is licensed under the GNU General Public License, version 3", _GNU.format("program", "", 3),
+                _ONLY.format(3), "GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3",
+                 _GNU.format("library", "Lesser ", 3), "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["Released under the MIT License"],
+    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0"],
 }
 SIMILARITY = 0.6
+#: Longer templates are whole licence files and compared with whole texts.
+WINDOW_TERMS = 400
 _CUE = r"(?i)licen[sc]e|copyright|spdx"
-
-
-def terms(text: Column) -> Column:
+#: Names and versions that a notice must share with its template, and words that make another licence of it.
+_NAME = re.compile(r"\d.*|by(-..)?|apache|attribution.*|bsd.*|gnu|lesser|mit|mozilla")
+_OTHER = {"affero", "lesser"}
+_TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+
+
+def standard_templates() -> dict[str, list[str]]:
+    """``TEMPLATES`` with each licence's SPDX tags and, where there is a file of it, its full text."""
+    found = {}
+    for name, texts in TEMPLATES.items():
+        tags = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+        file = Path(__file__).with_name("licence_texts") / f"{name}.txt"
+        # "This work is licensed under ..." is also written from "licensed" on.
+        short = [text[text.index("licensed"):] for text in texts if "licensed" in text]
+        found[name] = texts + short + [f"SPDX-License-Identifier: {t}" for t in tags] + (
+            [file.read_text("utf-8")] if file.exists() else [])
+    return found
+
+
+def terms(text: str) -> list[str]:
     """Lower-case words and version numbers; punctuation only inside them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
-
-
-def _vectors(rows: DataFrame, weights: DataFrame, rare: float) -> DataFrame:
-    """(key, term, weight) with length 1 per key for rows (key, text); unknown terms weigh ``rare``."""
-    counts = rows.select("key", F.explode(terms(F.col("text"))).alias("term")).groupBy("key", "term").count()
-    weighed = counts.join(F.broadcast(weights), "term", "left").select(
-        "key", "term", (F.col("count") * F.coalesce("idf", F.lit(rare))).alias("weight"))
-    size = weighed.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
-    return weighed.join(size, "key").select("key", "term", (F.col("weight") / F.col("size")).alias("weight"))
-
-
-def own_licences(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """(path, licence, similarity) for files (path, text) with a line like a template's.
-
-    Each line of the whole text that mentions licensing is compared; the most
-    similar template wins, ties by name.  The templates are few and broadcast.
-    """
-    spark, templates = files.sparkSession, templates or TEMPLATES
-    known = spark.createDataFrame(sorted(templates.items()), "key string, text string")
-    seen = known.select("key", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-    idf = F.log(F.lit(1.0 + len(templates)) / F.col("count")) + 1
-    weights = seen.groupBy("term").count().select("term", idf.alias("idf"))
-    rare = F.log(F.lit(1.0 + len(templates))) + 1
-
-    lines = files.filter(F.col("text").rlike(_CUE)).select(
-        "path", F.explode(F.array_distinct(F.split("text", r"[\r\n]+"))).alias("text")).filter(F.col("text").rlike(_CUE))
-    texts = stored(lines.select("text").distinct().withColumn("key", F.sha2("text", 256)), "licences")
-    rare = spark.range(1).select(rare).first()[0]
-    a = _vectors(texts, weights, rare)
-    b = _vectors(known, weights, rare).select(F.col("key").alias("licence"), "term", F.col("weight").alias("other"))
-    scores = a.join(F.broadcast(b), "term").groupBy("key", "licence").agg(
-        F.sum(F.col("weight") * F.col("other")).alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
-    best = scores.groupBy("key").agg(F.min(F.struct(-F.round("similarity", 9), "licence")).alias("best"))
-    best = best.select("key", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("similarity"))
-    return lines.select("path", F.sha2("text", 256).alias("key")).join(best.repartition("licence", "key"), "key").groupBy(
-        "path").agg(F.min(F.struct(-F.col("similarity"), "licence")).alias("best")).select(
+    return _TERM.findall(text.lower().replace("licence", "license"))
+
+
+def _is_cue(term: str) -> bool:
+    return term.startswith(("license", "copyright", "spdx"))
+
+
+class Matcher:
+    """Finds the template that a text or a part of it is most like."""
+
+    def __init__(self, templates: dict[str, list[str]]):
+        known = [(name, terms(text)) for name, texts in sorted(templates.items()) for text in texts]
+        seen = Counter(t for _, words in known for t in set(words))
+        self.idf = {t: math.log((1 + len(known)) / n) + 1 for t, n in seen.items()}
+        self.rare = math.log(1 + len(known)) + 1
+        self.whole, self.at_cue = [], {}
+        for name, words in known:
+            vector = self.vector(words)
+            if len(words) > WINDOW_TERMS:
+                self.whole.append((name, len(words), vector))
+                continue
+            names = {t for t in words if _NAME.fullmatch(t)} if len(words) < 100 else set()
+            for at, term in enumerate(words):
+                if _is_cue(term):
+                    self.at_cue.setdefault(term, []).append((name, at, len(words), vector, names))
+
+    def vector(self, words: list[str]) -> dict[str, float]:
+        weights = {t: n * self.idf.get(t, self.rare) for t, n in Counter(words).items()}
+        size = math.sqrt(sum(w * w for w in weights.values())) or 1.0
+        return {t: w / size for t, w in weights.items()}
+
+    def best(self, text: str) -> tuple[str | None, float | None]:
+        """Licence and similarity, or nulls; ties go by name.
+
+        A template is laid over the text so that a word on licensing in it meets
+        the same word of the text, for each such pair.
+        """
+        words, found = terms(text), []
+
+        def compare(name: str, a: dict[str, float], b: dict[str, float]) -> None:
+            similarity = round(sum(w * b.get(t, 0.0) for t, w in a.items()), 9)
+            if similarity >= SIMILARITY:
+                found.append((-similarity, name))
+
+        fitting = [(name, vector) for name, n, vector in self.whole if n / 2 <= len(words) <= 2 * n]
+        if fitting:
+            mine = self.vector(words)
+            for name, vector in fitting:
+                compare(name, mine, vector)
+        for i, term in enumerate(words):
+            if not _is_cue(term):
+                continue
+            windows = {}
+            for name, at, n, vector, names in self.at_cue.get(term, ()):
+                span = max(0, i - at), i - at + n
+                if span not in windows:
+                    windows[span] = self.vector(words[slice(*span)])
+                if names <= windows[span].keys() and _OTHER & windows[span].keys() <= vector.keys():
+                    compare(name, windows[span], vector)
+        return (min(found)[1], -min(found)[0]) if found else (None, None)
+
+
+def own_licences(files: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
+    """(path, licence, similarity) for files (path, text) that hold a text like a template; see ``Matcher``."""
+    matcher = Matcher(templates or standard_templates())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [matcher.best(text.as_py()) for text in batch.column("text")]
+            yield pa.record_batch([batch.column("path"), pa.array([f[0] for f in found], pa.string()),
+                                   pa.array([f[1] for f in found], pa.float64())], ["path", "licence", "similarity"])
+
+    found = files.filter(F.col("text").rlike(_CUE)).select("path", "text").mapInArrow(
+        run, "path string, licence string, similarity double").filter("licence is not null")
+    return found.groupBy("path").agg(F.min(F.struct(-F.col("similarity"), "licence")).alias("best")).select(
         "path", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("similarity"))
 
 
@@ -76,7 +157,7 @@ def folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def tree_licences(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def tree_licences(files: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """(path, licence, similarity, found_in) for every file (path, text).
 
     ``found_in`` is the path of the file that states the licence: the file itself

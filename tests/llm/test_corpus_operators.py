@@ -280,6 +280,29 @@ def test_licences_come_from_the_nearest_folder(spark):
     assert licences.tree_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_licences_by_full_text_header_tag_and_inside_long_lines():
+    templates = licences.standard_templates()
+    matcher = licences.Matcher(templates)
+    full = {name: texts[-1] for name, texts in templates.items() if len(texts[-1]) > 500}
+    assert len(full) == 7 and {name: matcher.best(text)[0] for name, text in full.items()} == {n: n for n in full}
+    for name, text in full.items():
+        assert matcher.best(" ".join(text.split()))[0] == name
+    untitled = full["MIT"][full["MIT"].index("Permission"):]
+    wrapped = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    filler = "one of many other words " * 20
+    for text, name in [(untitled, "MIT"), (wrapped, "GPL-2.0"), (wrapped.replace("n 2", "n 3"), "GPL-3.0"),
+                       ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+                       ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("SPDX-License-Identifier: Zlib", None),
+                       (f"{filler}Released under the MIT License. {filler}", "MIT"), (filler + "a licence to fish", None),
+                       (filler + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), (filler + "Licensed under CC BY-ND 4.0.", None),
+                       ("Licensed under the Educational Community License, Version 2.0", None),
+                       ("Licensed under the GNU Affero General Public License, version 3", None)]:
+        assert matcher.best(text)[0] == name, text
+
+
 def test_exchange_ends_where_no_move_helps():
     rnd = np.random.default_rng(6)
     pairs = rnd.poisson(rnd.gamma(0.3, 30, (12, 12))).astype(np.float32)
