@@ -63,16 +63,49 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about ``CHUNK_BYTES`` of text each; a longer text is a slice of its own."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Slices of about ``size`` bytes of text each; a longer text is a slice of its own."""
     sizes = np.cumsum(np.append(0, np.nan_to_num(compute.binary_length(texts).to_numpy(False))))
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + size, "right")) - 1)
         yield texts.slice(at, to - at)
         at = to
 
 
+def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each longest run of true bytes begins and ends; no run crosses from one text to the next."""
+    n = len(inside)
+    padded = np.zeros(n + 2, bool)
+    padded[1:-1] = inside
+    starts = padded[1:-1] & ~padded[:-2]
+    ends = padded[1:-1] & ~padded[2:]
+    cuts = offsets[(offsets > 0) & (offsets < n)]
+    starts[cuts] = padded[cuts + 1]
+    ends[cuts - 1] = padded[cuts]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def hash_spans(raw: np.ndarray, first: np.ndarray, last: np.ndarray,
+               ending_bytes: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the bytes from ``first`` to ``last``, and of each span's last ``ending_bytes`` bytes if wanted."""
+    n = len(raw)
+    up, down = _Powers.at_least(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_CODES[raw] * up[:n], out=sums[1:])
+    tail = np.maximum(first, last - ending_bytes)
+    endings = mix((sums[last] - sums[tail]) * down[tail]) if ending_bytes else first[:0]
+    return mix((sums[last] - sums[first]) * down[first]), endings
+
+
+def strings(raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The bytes from ``first`` to ``last`` as strings, A-Z as a-z."""
+    ends = np.append(0, np.cumsum(last - first))
+    data = raw[np.arange(ends[-1]) + np.repeat(first - ends[:-1], last - first)]
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data))
+
+
 def hash_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): text i has the words ``hashes[bounds[i]:bounds[i + 1]]``, in order.
 
@@ -86,18 +119,6 @@ def hash_words_and_endings(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD,
                            ending_bytes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``hash_words`` with a hash of the last ``ending_bytes`` bytes of every word."""
     raw, offsets = bytes_of(texts)
-    n = len(raw)
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = word_bytes[raw]
-    starts = inside[1:-1] & ~inside[:-2]
-    ends = inside[1:-1] & ~inside[2:]
-    cuts = offsets[(offsets > 0) & (offsets < n)]
-    starts[cuts] = inside[cuts + 1]
-    ends[cuts - 1] = inside[cuts]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _Powers.at_least(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[raw] * up[:n], out=sums[1:])
-    tail = np.maximum(first, last - ending_bytes)
-    endings = mix((sums[last] - sums[tail]) * down[tail]) if ending_bytes else first[:0]
-    return mix((sums[last] - sums[first]) * down[first]), np.searchsorted(first, offsets), endings
+    first, last = spans(word_bytes[raw], offsets)
+    hashes, endings = hash_spans(raw, first, last, ending_bytes)
+    return hashes, np.searchsorted(first, offsets), endings
