@@ -1,10 +1,10 @@
 """Mine phrases whose words occur together more often than chance would have it.
 
-Frequent phrases are found shard by shard.  A phrase with a given share of all
-its language's text in a shard must reach that share of the support in at least
-one shard, so each shard is mined completely at its part of the support, and the
-union of what shards find misses nothing.  A second pass counts this union over
-all texts, exactly.
+Frequent phrases are found shard by shard.  A shard with a given share of its
+language's text is mined completely at that share of a lowered support.  A phrase
+stays below its part in the shards that don't report it, so what the others count
+beyond their parts must make up for what was lowered.  The union of all phrases
+that do so misses none, and a second pass counts it over all texts, exactly.
 
 The union is passed on as a bit filter of fixed size.  Phrases that slip through
 it are counted too and fall short of the support in the end, so a full filter
@@ -30,8 +30,12 @@ TOP = 2000
 #: A phrase goes if a longer one around it has at least this percentage of its occurrences.
 ABSORBED = 100
 UNKNOWN = "und"
-#: Text that a task mines at once; larger shards find fewer phrases that are frequent nowhere else.
-SHARD_BYTES = 32 << 20
+#: What shards share of the support; a lower part has them report more phrases, of which fewer are counted in vain.
+LOWERED = 0.75
+#: Text that a task mines at once, twice as much at most; larger shards report fewer phrases.
+SHARD_BYTES = 16 << 20
+#: Phrases that leave a task together.
+BATCH_PHRASES = 1 << 16
 FILTER_BITS = 27
 
 _BREAK = np.zeros(256, bool)
@@ -69,46 +73,73 @@ def _parse(texts: pa.Array, languages: np.ndarray, count: int) -> Shard:
     stays = inside.copy()
     stays[after] = True
     place = np.append(0, np.cumsum(stays))
-    return Shard(np.bincount(languages, np.diff(offsets), count), spaced[stays], hash_spans(raw, first, last)[0], languages[text], breaks[first] + text,
-                 place[first], place[last])
+    return Shard(np.bincount(languages, np.diff(offsets), count), spaced[stays], hash_spans(raw, first, last)[0], languages[text],
+                 (breaks[first] + text).astype(np.int32), place[first].astype(np.int32), place[last].astype(np.int32))
 
 
 def _joined(parts: list[Shard]) -> Shard:
-    moved = np.cumsum([0] + [len(p.raw) for p in parts])
-    pieces = np.cumsum([0] + [int(p.piece[-1]) + 1 if len(p.piece) else 0 for p in parts])
-    return Shard(sum(p.sizes for p in parts), np.concatenate([p.raw for p in parts]), np.concatenate([p.words for p in parts]),
-                 np.concatenate([p.language for p in parts]),
-                 np.concatenate([p.piece + k for p, k in zip(parts, pieces)]),
-                 np.concatenate([p.first + k for p, k in zip(parts, moved)]),
-                 np.concatenate([p.last + k for p, k in zip(parts, moved)]))
-
-
-def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], shard_bytes: int) -> Iterator[Shard]:
-    """The texts of a task in shards of about ``shard_bytes``."""
+    """One shard of all parts, which are emptied field by field to save memory."""
+    moved = np.cumsum([0] + [len(p.raw) for p in parts], dtype=np.int32)
+    pieces = np.cumsum([0] + [int(p.piece[-1]) + 1 if len(p.piece) else 0 for p in parts], dtype=np.int32)
+    shifts = {"piece": pieces, "first": moved, "last": moved}
+    found = {"sizes": sum(p.sizes for p in parts)}
+    for name in ("raw", "words", "language", "piece", "first", "last"):
+        found[name] = np.concatenate([getattr(p, name) + k if name in shifts else getattr(p, name)
+                                      for p, k in zip(parts, shifts.get(name, moved))])
+        for p in parts:
+            setattr(p, name, None)
+    return Shard(**found)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], shard_bytes: int, placed: bool) -> Iterator[Shard]:
+    """The texts of a task in shards of at most about twice ``shard_bytes``; words have no places unless wanted."""
     number = {name: k for k, name in enumerate(languages)}
     parts, size = [], 0
     for batch in batches:
         codes = np.array([number[name] for name in batch.column("lang").to_pylist()], np.int16)
         done = 0
         for texts in chunks(batch.column("text")):
-            parts.append(_parse(texts, codes[done:done + len(texts)], len(languages)))
+            part = _parse(texts, codes[done:done + len(texts)], len(languages))
+            if not placed:
+                part.raw, part.first, part.last = part.raw[:0].copy(), part.first[:0].copy(), part.last[:0].copy()
+            parts.append(part)
             done += len(texts)
-            size += len(parts[-1].raw)
-            if size >= shard_bytes:
-                yield _joined(parts)
-                parts, size = [], 0
+            size += part.sizes.sum()
+            if size >= 2 * shard_bytes:
+                # What stays is no smaller, so only a task with little text has a small shard.
+                half = np.searchsorted(np.cumsum([p.sizes.sum() for p in parts]), shard_bytes) + 1
+                ready, parts = parts[:half], parts[half:]
+                size = sum(p.sizes.sum() for p in parts)
+                yield _joined(ready)
     if parts:
         yield _joined(parts)
 
 
+def _slices(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """Where hashes are that begin with the same bits, so that few are sorted at once."""
+    first = (hashes >> np.uint64(61)).astype(np.uint8)
+    for k in range(8):
+        yield np.flatnonzero(first == k).astype(np.int32)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """``values`` scrambled where they are, some at a time."""
+    for k in range(0, len(values), 1 << 18):
+        values[k:k + (1 << 18)] = mix(values[k:k + (1 << 18)])
+    return values
+
+
 def _grow(shard: Shard, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(words, places, hashes) of wanted phrases, by length; ``wanted`` gets hashes and the places of their first words.
 
     A phrase is looked at only if its first and its last words, one fewer each, are wanted.
     """
     count = len(shard.words)
-    hashes = mix(shard.words + (shard.language.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-    places = np.arange(count)
+    of_language = np.arange(1, len(shard.sizes) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = of_language[shard.language]
+    hashes += shard.words
+    hashes = _mixed(hashes)
+    places = np.arange(count, dtype=np.int32)
     for n in range(1, MAX_WORDS + 1):
         good = wanted(hashes, places)
         places, hashes = places[good], hashes[good]
@@ -118,27 +149,34 @@ def _grow(shard: Shard, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray])
         longer = fits[places + 1] & (places + n < count)
         longer[longer] = shard.piece[places[longer]] == shard.piece[places[longer] + n]
         places = places[longer]
-        hashes = mix(hashes[longer] * np.uint64(0xD1342543DE82EF95) + shard.words[places + n])
+        hashes = hashes[longer]
+        hashes *= np.uint64(0xD1342543DE82EF95)
+        hashes += shard.words[places + n]
+        hashes = _mixed(hashes)
 
 
 def _frequent_here(languages: list[str], sizes: np.ndarray, support: int, shard_bytes: int):
-    """Hashes of the phrases that reach their shard's part of the support."""
+    """Hashes of the phrases that exceed their shard's part of the lowered support, and by how much."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, languages, shard_bytes):
-            # Counts above this reach the shard's part of the support, also when they meet it exactly.
-            least = support * shard.sizes / np.maximum(sizes, 1) * (1 - 1e-9)
+        for shard in _shards(batches, languages, shard_bytes, False):
+            part = LOWERED * support * shard.sizes / np.maximum(sizes, 1)
+            beyond = []
 
             def wanted(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-                order = np.argsort(hashes)
-                ordered = hashes[order]
-                starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
-                counts = np.diff(np.append(starts, len(ordered)))
-                good = np.empty(len(hashes), bool)
-                good[order] = np.repeat(counts > least[shard.language[places[order[starts]]]], counts)
+                good = np.zeros(len(hashes), bool)
+                for some in _slices(hashes):
+                    order = some[np.argsort(hashes[some])]
+                    ordered = hashes[order]
+                    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+                    counts = np.diff(np.append(starts, len(ordered)))
+                    more = counts - part[shard.language[places[order[starts]]]]
+                    beyond.append((ordered[starts[more > 0]].view(np.int64), more[more > 0]))
+                    good[order] = np.repeat(more > 0, counts)
                 return good
 
-            for _, _, hashes in _grow(shard, wanted):
-                yield pa.record_batch([pa.array(np.unique(hashes).view(np.int64))], ["phrase"])
+            for _ in _grow(shard, wanted):
+                while beyond:
+                    yield pa.record_batch([pa.array(x) for x in beyond.pop()], ["phrase", "beyond"])
 
     return run
 
@@ -152,15 +190,17 @@ def _count(languages: list[str], bits: np.ndarray, shard_bytes: int):
         return bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, languages, shard_bytes):
+        for shard in _shards(batches, languages, shard_bytes, True):
             totals = np.bincount(shard.language, minlength=len(languages))
             yield pa.record_batch([names, pa.array([""] * len(names)), pa.array(totals)], ["lang", "phrase", "n"])
             for words, places, hashes in _grow(shard, wanted):
-                _, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                at = places[at]
-                phrases = strings(shard.raw, shard.first[at], shard.last[at + words - 1])
-                yield pa.record_batch([names.take(pa.array(shard.language[at])), phrases.cast(pa.string()), pa.array(n)],
-                                      ["lang", "phrase", "n"])
+                for same in _slices(hashes):
+                    _, at, n = np.unique(hashes[same], return_index=True, return_counts=True)
+                    for k in range(0, len(at), BATCH_PHRASES):
+                        some = places[same[at[k:k + BATCH_PHRASES]]]
+                        phrases = strings(shard.raw, shard.first[some], shard.last[some + words - 1])
+                        yield pa.record_batch([names.take(pa.array(shard.language[some])), phrases.cast(pa.string()),
+                                               pa.array(n[k:k + BATCH_PHRASES])], ["lang", "phrase", "n"])
 
     return run
 
@@ -188,7 +228,11 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, shard_bytes: int =
     languages, sizes = [r["lang"] for r in found], np.array([r["size"] or 0 for r in found], float)
     if not languages:
         return docs.sparkSession.createDataFrame([], "lang string, phrase string, n long")
-    candidates = rows.mapInArrow(_frequent_here(languages, sizes, support, shard_bytes), "phrase long")
+    # Small files are read together, so that shards aren't smaller than they need be.
+    rows = rows.coalesce(max(1, round(sizes.sum() / (1.5 * shard_bytes))))
+    reported = rows.mapInArrow(_frequent_here(languages, sizes, support, shard_bytes), "phrase long, beyond double")
+    candidates = reported.groupBy("phrase").agg(F.sum("beyond").alias("beyond")).filter(
+        F.col("beyond") >= (1 - LOWERED) * support - 1e-6)
     counted = rows.mapInArrow(_count(languages, _filter_of(candidates), shard_bytes), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= support) | (F.col("phrase") == ""))
