@@ -4,7 +4,8 @@ Each source gets its weight's share of the mix, but at most ``max_epochs``
 passes over its own words; what a capped source can't take is shared again among
 the others by weight until no source is above its cap.  A source's target is
 then met by whole passes over all its documents and one partial pass, which
-takes whole documents in the order of a seeded hash.
+takes whole documents in the order of a seeded hash.  What a long document leaves
+missing, because it doesn't fit, is made up for by shorter ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import read, stored
+from cohortlens.llm.tables import among_smallest, read, stored
 
 SHARE_WEIGHTS = (5, 2, 1)
 
@@ -56,6 +57,53 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(extra=extra)
 
 
+def _make_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """How many documents of each size to take, or to leave after all, so that a source isn't missing words.
+
+    Shorter documents fill what is missing, the longest first.  If only longer ones are left, the shortest of them
+    comes in for as many words of those taken.
+    """
+    rows = rows.sort_values("size", ascending=False).reset_index(drop=True)
+    missing, wanted = int(rows["missing"].iloc[0]), [0] * len(rows)
+
+    def fill(room: int, taken: bool) -> int:
+        for k, (size, extra, n) in enumerate(zip(rows["size"], rows["extra"], rows["n"])):
+            if extra == taken:
+                wanted[k] += min(int(n), room // int(size))
+                room -= wanted[k] * int(size)
+        return room
+
+    missing = fill(missing, False)
+    longer = rows.index[~rows["extra"] & (rows["size"] > missing) & (rows["n"] > wanted)]
+    if missing and len(longer):
+        before, room = list(wanted), int(rows["size"][longer[-1]]) - missing
+        for k, size in enumerate(rows["size"]):
+            back = min(wanted[k], room // int(size))
+            wanted[k] -= back
+            room -= back * int(size)
+        wanted[longer[-1]] += 1
+        if fill(room, True) >= missing:
+            wanted = before
+    return rows.assign(wanted=wanted)
+
+
+def _last_documents(first: DataFrame) -> DataFrame:
+    """(chosen): rows to take although the partial pass left them out, or to leave although it took them."""
+    size = F.when(F.col("extra"), F.col("size")).otherwise(0)
+    short = first.groupBy(F.col("source").alias("of"), "need").agg(F.sum(size).alias("filled")).select(
+        "of", (F.col("need") - F.col("filled")).alias("missing")).filter("missing > 0")
+    counts = first.filter("size > 0").groupBy("source", "size", "extra").agg(F.count("*").alias("n")).join(
+        short, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.schema)
+    wanted = counts.groupBy("of").applyInPandas(_make_up, f"{fields}, wanted long").filter("wanted > 0").select(
+        "of", F.col("size").alias("length"), F.col("extra").alias("taken"), "n", "wanted")
+    drawn = first.join(wanted, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length"))
+                       & (F.col("extra") == F.col("taken"))).filter(
+        among_smallest(F.col("draw"), (2 * F.col("wanted") + 50) / F.col("n")))
+    order = Window.partitionBy("of", "length", "taken").orderBy("draw", "doc_id", "row")
+    return drawn.withColumn("place", F.row_number().over(order)).filter("place <= wanted").select(F.col("row").alias("chosen"))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, mix_share: float, max_epochs: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """How often the mix takes each document (doc_id, source, size), given weights (source, weight).
@@ -64,8 +112,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix_share: float, max_epoch
     repeats counted).  The mix has ``mix_share`` times the words of all sources
     where caps allow.  A null source is a source of its own; a source without a
     weight is left out of the mix (0 copies).  A document with null or no words
-    has size 0 and follows its source's passes.  Repeated rows count each.
+    has size 0 and follows its source's passes.  Repeated rows count each, and
+    other columns are ignored.
     """
+    docs = docs.select("doc_id", "source", "size")
     stats = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     stats = stats.withColumnRenamed("source", "of")
     plan = fill_targets(stats.join(weights, F.col("of").eqNullSafe(F.col("source"))).drop("source"),
@@ -87,15 +137,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix_share: float, max_epoch
            .filter("missing >= 0 and missing < words")
            .select(F.col("source").alias("of"), F.col("slice").alias("cut"), "missing"))
     drawn = drawn.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    out = ["doc_id", "source", "size", "source_size", "target", "whole"]
+    out = ["doc_id", "source", "size", "source_size", "target", "whole", "need", "draw"]
     clear = drawn.filter("cut is null or slice != cut").select(
         *out, F.coalesce(F.col("slice") < F.col("cut"), F.col("need") > 0).alias("extra"))
-    partial = drawn.filter("slice = cut").select(*out, "draw", "missing")
+    partial = drawn.filter("slice = cut").select(*out, "missing")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in partial.schema)
     partial = partial.groupBy("source").applyInPandas(_fill, f"{fields}, extra boolean")
-    copies = F.coalesce(F.col("whole") + F.col("extra").cast("int"), F.lit(0)).cast("int")
-    return clear.unionByName(partial.select(*out, "extra")).select(
-        *out[:-1], copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    first = stored(clear.unionByName(partial.select(*out, "extra")).withColumn("row", F.monotonically_increasing_id()), "mixing")
+    last = _last_documents(first)
+    copies = F.coalesce(F.col("whole") + (F.col("extra") != F.col("chosen").isNotNull()).cast("int"), F.lit(0)).cast("int")
+    return first.join(last, F.col("row") == F.col("chosen"), "left").select(
+        *out[:-3], copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ which a sum of weights can't express.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +20,11 @@ from cohortlens.llm.tables import among_smallest, col, read
 from cohortlens.llm.words import LETTERS, chunks, hash_words
 
 BUCKET_BITS = 20
-TERMS, FACTORS = 1024, 4
-#: Least chi-square statistic of a term's presence and the label; chance alone exceeds it once in 2,000 terms.
-CHI_SQUARE = 12
+FACTORS = 4
+#: Penalty of a term's weight, divided by the cube of how many standard errors its texts' labels are off the average.
+PENALTY = 10.0
+#: Penalty of factors; terms in fewer than ``COMMON`` texts get more.
+FACTOR_PENALTY, COMMON = 1.0, 10
 #: Most labelled texts that the model learns from, drawn by a hash of their ids.
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
@@ -30,9 +32,8 @@ THRESHOLD = 0.3
 
 @dataclass
 class FactorizationMachine:
-    """``slots`` maps a bucket to its term's place among the weights, or to the last, which is empty."""
+    """``weights`` and ``factors`` of each bucket; texts are given as sorted distinct buckets."""
 
-    slots: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
@@ -40,12 +41,11 @@ class FactorizationMachine:
     def scores(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability for each text, given all texts' word hashes and bounds."""
         n = len(bounds) - 1
-        slot = self.slots[(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-        at = np.flatnonzero(slot < TERMS)
-        pairs = np.unique((np.searchsorted(bounds, at, "right") - 1) * TERMS + slot[at])
-        text, term = pairs // TERMS, pairs % TERMS
+        text = np.repeat(np.arange(n), np.diff(bounds))
+        pairs = np.unique(text << BUCKET_BITS | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
+        text, term = pairs >> BUCKET_BITS, pairs & (1 << BUCKET_BITS) - 1
         total = self.bias + np.bincount(text, self.weights[term], n)
-        for factor in self.factors.T:
+        for factor in self.factors:
             v = factor[term]
             total += 0.5 * (np.bincount(text, v, n) ** 2 - np.bincount(text, v * v, n))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
@@ -69,54 +69,89 @@ def training_labels(labels: DataFrame, seed: int = 0) -> DataFrame:
     return known.filter(among_smallest(F.col("draw"), share)).orderBy("draw", "id").limit(TRAINING_ROWS).drop("draw")
 
 
+def _minimise(slope_of: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int,
+              memory: int = 8) -> np.ndarray:
+    """Descend by limited-memory quasi-Newton steps; ``slope_of`` gives the value and its slope."""
+    value, slope = slope_of(x)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        step, shares = -slope, []
+        for moved, turned in reversed(past):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        if past:
+            step *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1])
+        else:
+            step /= max(1e-9, np.sqrt(slope @ slope))
+        for (moved, turned), share in zip(past, reversed(shares)):
+            step = step + (share - turned @ step / (moved @ turned)) * moved
+        expected = slope @ step
+        for _ in range(12):
+            new_value, new_slope = slope_of(x + step)
+            if new_value <= value + 1e-4 * expected:
+                break
+            step, expected = step / 4, expected / 4
+        else:
+            return x
+        if step @ (new_slope - slope) > 1e-12:
+            past = [*past[1 - memory:], (step, new_slope - slope)]
+        done = value - new_value < 1e-5 * value
+        x, value, slope = x + step, new_value, new_slope
+        if done:
+            break
+    return x
+
+
 def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
     """Learn from all texts (text, label 0 or 1) given; ``training_labels`` draws a bounded number.
 
-    The ``TERMS`` terms whose presence tells most about the label get weights, if it tells more than chance would.
-    Without texts of both labels every score is the share of ones (0.5 without any).
+    Every term of these texts gets a weight and factors.  Weights are learned
+    first, so factors explain only what single terms don't.  Terms that say little
+    alone have small weights, but factors like any other.  Without texts of both labels every
+    score is the share of ones (0.5 without any).
     """
     table = texts.select(F.col("label").cast("double"), "text").mapInArrow(
         _terms, "label double, terms array<int>").toArrow()
     y = table["label"].to_numpy()
     terms = table["terms"].combine_chunks()
     sizes = np.diff(terms.offsets.to_numpy()) if len(y) else np.zeros(0, int)
-    bucket, row = terms.flatten().to_numpy(), np.repeat(np.arange(len(y)), sizes)
-    slots = np.full(1 << BUCKET_BITS, TERMS, np.int16)
-    weights, factors = np.zeros(TERMS), np.zeros((TERMS, FACTORS))
     share = np.clip(y.mean(), 0.001, 0.999) if len(y) else 0.5
-    model = FactorizationMachine(slots, float(np.log(share / (1 - share))), weights, factors)
+    bias = float(np.log(share / (1 - share)))
+    weights, factors = np.zeros(1 << BUCKET_BITS, np.float32), np.zeros((FACTORS, 1 << BUCKET_BITS), np.float32)
     if not 0 < y.sum() < len(y):
-        return model
+        return FactorizationMachine(bias, weights, factors)
 
-    have, ones = np.bincount(bucket, minlength=len(slots)), np.bincount(bucket, y[row], len(slots))
+    buckets, term, have = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, n, count = np.repeat(np.arange(len(y)), sizes), len(y), len(buckets)
     expected = have * y.mean()
-    telling = (ones - expected) ** 2 / np.maximum(expected * (1 - have / (len(y) + 1)), 1e-9) * (have >= 5)
-    chosen = np.argsort(-telling, kind="stable")[:TERMS]
-    chosen = chosen[telling[chosen] >= CHI_SQUARE]
-    slots[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(y), TERMS), np.float32)
-    known = slots[bucket] < TERMS
-    x[row[known], slots[bucket][known]] = 1
-
-    # With few texts, terms that happen to go with a label must not get much weight.
-    penalty = np.clip(2 / len(y), 1e-4, 1e-2)
-    random = np.random.default_rng(seed)
-    values = [np.array([model.bias]), weights, random.normal(0, 0.05, factors.shape)]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, 301):
-        rows = random.integers(0, len(y), 2048)
-        part = x[rows]
-        sums = part @ values[2]
-        raw = values[0] + part @ values[1] + 0.5 * ((sums ** 2).sum(1) - part @ (values[2] ** 2).sum(1))
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y[rows]) / len(rows)
-        slopes = [np.array([error.sum()]), part.T @ error + penalty * values[1],
-                  part.T @ (error[:, None] * sums) - values[2] * (part.T @ error)[:, None] + 10 * penalty * values[2]]
-        for k, slope in enumerate(slopes):
-            first[k] = 0.9 * first[k] + 0.1 * slope
-            second[k] = 0.99 * second[k] + 0.01 * slope ** 2
-            values[k] = values[k] - 0.03 * (first[k] / (1 - 0.9 ** step)) / (
-                np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
-    return FactorizationMachine(slots, float(values[0][0]), values[1], values[2])
+    telling = np.abs(np.bincount(term, y[row], count) - expected) / np.sqrt(expected + 1)
+    penalty, factor_penalty = PENALTY / np.maximum(telling ** 3, 0.01), FACTOR_PENALTY * (1 + COMMON / have)
+
+    def loss(total: np.ndarray) -> tuple[float, np.ndarray]:
+        return np.logaddexp(0, np.where(y > 0, -total, total)).sum(), 1 / (1 + np.exp(-np.clip(total, -30, 30))) - y
+
+    def linear(x: np.ndarray) -> tuple[float, np.ndarray]:
+        value, error = loss(x[0] + np.bincount(row, x[1:][term], n))
+        pull = penalty * x[1:]
+        return value + 0.5 * pull @ x[1:], np.append(error.sum(), np.bincount(term, error[row], count) + pull)
+
+    x = _minimise(linear, np.append(bias, np.zeros(count)), 60)
+    alone = x[0] + np.bincount(row, x[1:][term], n)
+
+    def pairs(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        v = flat.reshape(FACTORS, count)
+        held = [f[term] for f in v]
+        sums = [np.bincount(row, h, n) for h in held]
+        value, error = loss(alone + 0.5 * sum(s * s - np.bincount(row, h * h, n) for s, h in zip(sums, held)))
+        own = np.bincount(term, error[row], count)
+        pull = factor_penalty * v
+        slope = [np.bincount(term, (error * s)[row], count) - own * f for s, f in zip(sums, v)]
+        return value + 0.5 * (pull * v).sum(), (np.array(slope) + pull).ravel()
+
+    random = np.random.default_rng(seed).normal(0, 0.05, FACTORS * count)
+    weights[buckets] = x[1:]
+    factors[:, buckets] = _minimise(pairs, random, 60).reshape(FACTORS, count)
+    return FactorizationMachine(float(x[0]), weights, factors)
 
 
 def score(texts: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -123,6 +123,19 @@ def test_components_of_a_long_path_and_odd_edges(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_one_very_long_document_doesnt_keep_a_source_from_its_target(spark, seed):
+    # ``target`` clashes with a column of the result.
+    rows = [(100 * k + i, name, 6000 if i == 0 else 100, "x") for k, name in enumerate("abc") for i in range(80)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, target string")
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_sources(sizes, mixing.repeating_weights(sizes), 1.3, seed=seed).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        assert r.copies <= 2
+    assert all(abs(taken[s] - target[s]) <= 100 for s in target)
+
+
 def test_source_mix_meets_targets(spark):
     rnd = random.Random(1)
     rows = [(i, rnd.choice(["a", "a", "a", "b", "c", None]), rnd.choice([0, 5, 30, 400])) for i in range(900)]
@@ -331,3 +344,19 @@ def test_training_draws_keep_the_smallest_hashes(spark, monkeypatch):
     found = {(r.id, r.lang) for r in language.training_ids(rows).collect()}
     assert found == set(zip(expected["doc_id"], expected["lang"]))
     assert {r.id for r in toxicity.training_labels(rows).collect()} == set(table.sort_values("b").head(50)["doc_id"])
+
+
+def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone(spark):
+    rnd = random.Random(1)
+
+    def text(k):
+        left, right = rnd.randint(0, 1), rnd.randint(0, 1)
+        words_ = [f"w{rnd.randint(0, 300)}" for _ in range(8)] + [f"left{left}", f"right{right}"]
+        rnd.shuffle(words_)
+        return k, " ".join(words_), int(left == right)
+
+    table = spark.createDataFrame([text(k) for k in range(1500)], "doc_id long, text string, label int")
+    model = toxicity.fit(table.filter("doc_id < 1000"))
+    scores = {r.doc_id: r.score for r in toxicity.score(table.filter("doc_id >= 1000"), model).collect()}
+    labels = {r.doc_id: r.label for r in table.collect()}
+    assert sum((p > 0.5) == labels[k] for k, p in scores.items()) >= 0.95 * len(scores)
