@@ -87,18 +87,23 @@ def retention_by_admit_type(spark: SparkSession, data_dir: str) -> DataFrame:
         "cohort", "admit_type", *[c for c in RP.REPORT_COLUMNS if c not in ("cohort", "group_name")])
 
 
-def attendance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cohort, whether students who attended an orientation session are retained more often than others.
+def attended_students(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """(cohort, student_id, by, attended, outcome) for students of the report year with a known outcome.
 
     A student with any session attended counts as attended; one with only "No
-    Session" rows as absent; one about whom the roster says nothing is left out.
+    Session" rows as absent; one about whom the roster says nothing has a null.
     """
     inputs, plan = _plan(spark, data_dir)
     joined = plan.exposure_w(inputs.roster, inputs.spec, apply_levels=False).where("outcome is not null").join(
         inputs.spec.side("cohort", "report_year"), "cohort").where("academic_year = report_year")
     name = F.lower(F.regexp_replace("group_name", r"[\s\p{Z}]+", ""))
-    students = joined.withColumn("attended", F.when(name != "", name != "nosession")).groupBy(*C.KEYS).agg(
+    return joined.withColumn("attended", F.when(name != "", name != "nosession")).groupBy(*C.KEYS, *by).agg(
         F.max("attended").alias("attended"), F.max("outcome").alias("outcome"))
+
+
+def attendance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, whether students who attended an orientation session are retained more often than others."""
+    students = attended_students(spark, data_dir)
     table = cut_lineage(CT.cells(students, "attended", "outcome", ["cohort"]))
 
     def number(condition):

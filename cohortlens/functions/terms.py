@@ -114,7 +114,3 @@ def season_digit(term: Column | str) -> Column:
 def code_year(term: Column | str) -> Column:
     """Calendar year encoded in a term code."""
     return F.lit(1900) + F.floor(_col(term) / 10).cast("int")
-
-
-def is_season(term: Column | str, name: str) -> Column:
-    return season_digit(term) == SEASON_DIGITS[name]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 # reaches to the end of the line.
 _FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _QUOTED = r'(?s)^".*"$'
-_WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE = r"^[+-]?[0-9]+(\.0*)?\z"
 _BOM = "\ufeff"  # byte-order mark
 _NA = "NA"
 # Headers of all files together, beyond which lines find theirs by a shuffle.

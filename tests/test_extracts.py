@@ -98,6 +98,7 @@ ODD_LINES = [
     ("history_1149_000.csv", 9, '6,"NA",1149,1151,Winter 2015,2,Music,extra'),
     ("history_1149_000.csv", 10, "7,TR ,NaN,1151, Winter 2015 ,2,-"),
     ("history_1149_000.csv", 11, "8,TR,1149,1151,Winter 2015,99999999999,Music"),
+    ("history_1149_000.csv", 12, "9,TR,1149\r,1151,Winter 2015,2,Music"),
     ("orientation_1159_001.csv", 1, "STUDENT_ID,CURRENT_ADMIT_TERM_CODE,CURRENT_ADMIT_TYPE_CODE,"
      "ORIENTATION_GROUP_DESCRIPTION,ORIENTATION_GROUP_CODE,DTA_FLAG"),
     ("orientation_1159_001.csv", 2, '9,1159,TR,"No Session ",NS,N'),
@@ -140,10 +141,10 @@ def test_every_data_line_lands_once(spark, data_root, tables):
 def test_lenient_scan_keeps_everything(spark):
     lines = spark.createDataFrame(ODD_LINES, "file_name string, line_no int, line string")
     got = {r.line_no: r for r in X.lenient_scan(lines, X.HISTORY_LAYOUT).collect()}
-    assert sorted(got) == [2, 3, 4, 5, 6, 9, 10, 11]
+    assert sorted(got) == [2, 3, 4, 5, 6, 9, 10, 11, 12]
     assert got[2].major_desc == 'Art, "Studio"'
     assert got[3].admit_type == "" and got[3].admit_term == 1149 and got[3].quarters is None
-    assert got[4].admit_term is None and got[6].term_name is None
+    assert got[4].admit_term is None and got[12].admit_term is None and got[6].term_name is None
     assert got[9].admit_type == "NA" and got[10].term_name == " Winter 2015 "
 
 
