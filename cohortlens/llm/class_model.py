@@ -4,10 +4,12 @@ Words are grouped into classes by exchange clustering: word after word moves to
 the class that most raises the likelihood of class bigrams.  A text's probability
 is the product of class transitions and of each word's probability in its class.
 
-The most frequent words are clustered one by one.  All others enter the
-clustering grouped by their endings, and have their own counts within their
-group.  So the classes need a bounded table, while the word counts cover every
-training text and stay in Spark.
+The most frequent words are exchanged one by one; meanwhile all others stand
+together by their endings.  Then every other word of the training texts moves to
+the class that its own neighbours make likeliest.  Classes are kept by a hash of
+the word, so the table that tasks get has a fixed size; the few words that share a
+place in it share a class.  Word counts cover every training text and stay in
+Spark.  Only words that no training text has take the class of their ending.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ FREQUENT, ENDINGS = 1536, 512
 ENDING_BYTES = 3
 CLASSES = 64
 SWEEPS = 8
+#: Places in the table of word classes: the first bits of a word's hash.
+PLACE_BITS = 24
+_NO_CLASS = 255
 
 #: Units of the clustering: frequent words, ending groups, and the border between texts.
 _BORDER = FREQUENT + ENDINGS
@@ -127,16 +132,101 @@ def exchange(pairs: np.ndarray, sweeps: int = SWEEPS, classes: int = CLASSES) ->
     return of
 
 
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+@dataclass
+class Classes:
+    """The class of every word: of frequent words and endings by unit, of all others by place."""
+
+    units: Units
+    of: np.ndarray
+    places: np.ndarray
+
+    def find(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Units and classes of words."""
+        unit = self.units.of(hashes, endings)
+        own = self.places[_place(hashes)]
+        return unit, np.where((unit < FREQUENT) | (own == _NO_CLASS), self.of[unit], own)
+
+
+def _neighbours(classes: Classes):
+    """(place, beside, n): how often a class comes after words of a place, or before them (plus ``CLASSES``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [np.zeros(0, np.int64)]
+            for part in chunks(batch.column("text")):
+                hashes, bounds, endings = _words(part)
+                unit, of = classes.find(hashes, endings)
+                around = np.append(np.insert(of, bounds[:-1], CLASSES - 1), CLASSES - 1)
+                at = np.flatnonzero(unit >= FREQUENT)
+                inner = at + np.searchsorted(bounds[:-1], at, "right")
+                place = _place(hashes[at]) * 2 * CLASSES
+                codes += [place + around[inner + 1], place + CLASSES + around[inner - 1]]
+            code, n = np.unique(np.concatenate(codes), return_counts=True)
+            yield pa.record_batch([pa.array((code // (2 * CLASSES)).astype(np.int32)),
+                                   pa.array((code % (2 * CLASSES)).astype(np.int32)), pa.array(n)], ["place", "beside", "n"])
+
+    return run
+
+
+def _choose(gains: np.ndarray):
+    """The class that a place's neighbours make likeliest; ``gains`` has a row for each neighbour, on either side."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside, n = batch.column("beside"), batch.column("n")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(beside.offsets.to_numpy()))
+            table = np.zeros((batch.num_rows, 2 * CLASSES))
+            np.add.at(table, (row, beside.flatten().to_numpy()), n.flatten().to_numpy())
+            yield pa.record_batch([batch.column("place"), pa.array((table @ gains).argmax(1).astype(np.int32))], ["place", "of"])
+
+    return run
+
+
+def _class_pairs(classes: Classes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for part in chunks(batch.column("text")):
+                hashes, bounds, endings = _words(part)
+                around = np.append(np.insert(classes.find(hashes, endings)[1], bounds[:-1], CLASSES - 1), CLASSES - 1)
+                total += np.bincount(around[:-1] * CLASSES + around[1:], minlength=len(total))
+        yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+    return run
+
+
+def _class_sizes(classes: Classes):
+    """(of, mass): one more than its count for every word of a class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES)
+        for batch in batches:
+            word, ending, n = (batch.column(c).to_numpy() for c in ("word", "ending", "n"))
+            total += np.bincount(classes.find(word, ending)[1], n + 1.0, CLASSES)
+        yield pa.record_batch([pa.array(np.arange(CLASSES)), pa.array(total)], ["of", "mass"])
+
+    return run
+
+
+def _table(counts: DataFrame, size: int) -> np.ndarray:
+    """Sums of the second column by the first, as an array."""
+    key, value = counts.columns
+    found = counts.groupBy(key).agg(F.sum(value).alias(value)).toArrow()
+    table = np.zeros(size)
+    table[found[key].to_numpy()] = found[value].to_numpy()
+    return table
+
+
 @dataclass
 class ClassModel:
     """Log10 probabilities; ``counts`` (word, ending, n) has every training word."""
 
     counts: DataFrame
-    units: Units
+    classes: Classes
     frequent_counts: np.ndarray
-    of: np.ndarray
     transitions: np.ndarray
-    emissions: np.ndarray
+    masses: np.ndarray
     tokens: int
     distinct: int
     texts: int
@@ -144,40 +234,39 @@ class ClassModel:
 
 def train(texts: DataFrame) -> ClassModel:
     """Learn from all texts (text); null texts are empty."""
-    counts = stored(texts.select("text").mapInArrow(_count, "word long, ending long, n long").groupBy(
+    texts = texts.select("text")
+    counts = stored(texts.mapInArrow(_count, "word long, ending long, n long").groupBy(
         "word").agg(F.any_value("ending").alias("ending"), F.sum("n").alias("n")), "class-model")
     n_texts = texts.count()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent, frequent_counts = top["word"].to_numpy(), top["n"].to_numpy()
-    units = Units(frequent)
-    found = texts.select("text").mapInArrow(_pairs(units), "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(_UNITS * _UNITS, np.float32)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(_UNITS, _UNITS)
+    units = Units(top["word"].to_numpy())
+    pairs = _table(texts.mapInArrow(_pairs(units), "pair long, n long"), _UNITS * _UNITS).astype(np.float32).reshape(_UNITS, _UNITS)
     pairs[_BORDER, _BORDER] = 0
     of = exchange(pairs)
 
+    # What each neighbour adds to the likelihood of a word's class, on either side.
     member = np.zeros((_UNITS, CLASSES), np.float32)
     member[np.arange(_UNITS), of] = 1
     table = (member.T @ pairs @ member).astype(float) + 0.1
-    size = pairs.sum(0).astype(float) + 0.5
-    size[_BORDER] = 1
-    emissions = np.log10(size / np.bincount(of, size, CLASSES)[of])
-    # Within an ending group a word has its count plus one, and one unknown word has one.
-    groups = counts.join(F.broadcast(texts.sparkSession.createDataFrame(top.select(["word"]).to_pandas(), "word long")),
-                         "word", "left_anti").groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
-    mass = np.ones(ENDINGS)
-    mass[groups.column(0).to_numpy()] += groups.column(1).to_numpy() + groups.column(2).to_numpy()
-    emissions[FREQUENT:_BORDER] -= np.log10(mass)
+    gains = np.vstack([np.log(table / table.sum(1, keepdims=True)).T, np.log(table / table.sum(0))])[:, :-1]
+    classes = Classes(units, of, np.full(1 << PLACE_BITS, _NO_CLASS, np.uint8))
+    beside = texts.mapInArrow(_neighbours(classes), "place int, beside int, n long").groupBy("place", "beside").agg(
+        F.sum("n").alias("n")).groupBy("place").agg(F.collect_list(F.struct("beside", "n")).alias("around"))
+    chosen = beside.select("place", "around.beside", "around.n").mapInArrow(_choose(gains), "place int, of int").toArrow()
+    classes.places[chosen["place"].to_numpy()] = chosen["of"].to_numpy()
+
+    table = _table(texts.mapInArrow(_class_pairs(classes), "pair long, n long"), CLASSES * CLASSES).reshape(CLASSES, CLASSES) + 0.1
+    # One unknown word of each class counts as one; the border is alone in its class.
+    masses = np.log10(1 + _table(counts.mapInArrow(_class_sizes(classes), "of long, mass double"), CLASSES))
+    masses[-1] = 0
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return ClassModel(counts, units, frequent_counts, of, np.log10(table / table.sum(1, keepdims=True)), emissions,
+    return ClassModel(counts, classes, top["n"].to_numpy(), np.log10(table / table.sum(1, keepdims=True)), masses,
                       total[0] + n_texts, total[1] + (n_texts > 0), n_texts)
 
 
 def _score(model: ClassModel):
     """Everything about a text but the counts of its rarer words, which are listed."""
-    units, of, transitions, emissions = model.units, model.of, model.transitions, model.emissions
+    classes, transitions, masses = model.classes, model.transitions, model.masses
     known = np.append(np.log10(model.frequent_counts + 1.0), 0.0)
     texts = model.texts
 
@@ -188,15 +277,16 @@ def _score(model: ClassModel):
             rare = []
             for part in chunks(batch.column("text")):
                 hashes, bounds, endings = _words(part)
-                unit = units.of(hashes, endings)
-                row = _with_borders(unit, bounds)
-                steps = np.append(0.0, np.cumsum(transitions[of[row[:-1]], of[row[1:]]] + emissions[row[1:]]))
+                unit, of = classes.find(hashes, endings)
+                row = np.append(np.insert(of, bounds[:-1], CLASSES - 1), CLASSES - 1)
+                steps = np.append(0.0, np.cumsum(transitions[row[:-1], row[1:]] - masses[row[1:]]))
                 edges = bounds + np.arange(len(bounds))
                 frequent = unit < FREQUENT
-                base = np.append(0.0, np.cumsum(known[np.where(frequent, unit, -1)]))
+                counted = np.append(0.0, np.cumsum(known[np.where(frequent, unit, -1)]))
                 n_frequent = np.append(0, np.cumsum(frequent))
-                for k, x in enumerate((np.diff(bounds) + 1, steps[edges[1:]] - steps[edges[:-1]],
-                                       np.diff(base[bounds]) + np.log10(texts + 1), np.diff(n_frequent[bounds]) + (texts > 0))):
+                logs = np.diff(counted[bounds])
+                for k, x in enumerate((np.diff(bounds) + 1, steps[edges[1:]] - steps[edges[:-1]] + logs,
+                                       logs + np.log10(texts + 1), np.diff(n_frequent[bounds]) + (texts > 0))):
                     columns[k].append(x)
                 rare.append(pa.ListArray.from_arrays(pa.array((bounds - n_frequent[bounds]).astype(np.int32)),
                                                      pa.array(hashes[~frequent])))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import urllib.parse
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -95,14 +96,15 @@ def _lines(*fields: tuple[str, object]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in fields).encode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record with the payload, or a revisit record that refers to another page's."""
     digest = hashlib.sha1(payload).hexdigest()
+    name = f"none-{uuid.uuid4().hex}" if page_id is None else page_id
     content = b"HTTP/1.1 200 OK\r\n" + _lines(("Content-Type", "text/html; charset=utf-8"),
                                               ("Content-Length", len(payload))) + b"\r\n"
     content += payload if refers_to is None else b""
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{_ID}{page_id}>"),
-              ("WARC-Date", date), ("WARC-Target-URI", urllib.parse.quote(url or f"{_ID}{page_id}", safe="!#$%&'()*+,/:;=?@[]~")),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{_ID}{name}>"),
+              ("WARC-Date", date), ("WARC-Target-URI", urllib.parse.quote(url or f"{_ID}{name}", safe="!#$%&'()*+,/:;=?@[]~")),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http; msgtype=response")]
     if refers_to is not None:
         fields += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -127,15 +129,16 @@ def revisits(pages: DataFrame) -> DataFrame:
                     .filter(F.col("size") >= REVISIT_BYTES).drop("size"), "web-archive")
     holders = hashed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     return hashed.join(holders.filter("n > 1").repartition("refers_to"), "digest").filter(
-        "page_id != refers_to").select(F.col("page_id").alias("page"), "refers_to")
+        "page_id != refers_to").select(F.col("page_id").alias("page"), "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """Write a record for every page (page_id, url, html) under ``folder``; returns the record index.
 
     Index columns: page_id, file, frame, offset, length.  A null html is an empty
-    payload and a null url is replaced by the record's id.  Page ids must be
-    unique and not null.  Other columns are ignored; without pages no file is written.
+    payload and a null url is replaced by the record's id.  A page
+    without an id gets a record id of its own and is always a response; repeated
+    rows have a record each.  Pages that share an id must have the same html.  Other columns are ignored; without pages no file is written.
     """
     store, path = open_store(folder)
     store.create_dir(path)
@@ -175,10 +178,11 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 if file != name:
                     name, reader = file, ArchiveReader(f"{folder}/{file}")
                 fields, http, payload = parse_record(reader.record(frame, offset, length))
-                number = lambda field: int(fields[field].strip("<>").removeprefix(_ID)) if field in fields else None
-                rows.append((number("WARC-Record-ID"), fields["WARC-Target-URI"], int(http["Content-Length"]),
+                ids = {k: v.strip("<>").removeprefix(_ID) for k, v in fields.items() if k in ("WARC-Record-ID", "WARC-Refers-To")}
+                ids = {k: int(v) for k, v in ids.items() if not v.startswith("none-")}
+                rows.append((ids.get("WARC-Record-ID"), fields["WARC-Target-URI"], int(http["Content-Length"]),
                              fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"],
-                             number("WARC-Refers-To"), payload.decode() if fields["WARC-Type"] == "response" else None))
+                             ids.get("WARC-Refers-To"), payload.decode() if fields["WARC-Type"] == "response" else None))
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
             names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]
             yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)

@@ -360,3 +360,35 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone(spark):
     scores = {r.doc_id: r.score for r in toxicity.score(table.filter("doc_id >= 1000"), model).collect()}
     labels = {r.doc_id: r.label for r in table.collect()}
     assert sum((p > 0.5) == labels[k] for k, p in scores.items()) >= 0.95 * len(scores)
+
+
+def test_archives_hold_one_record_per_row_whatever_its_id(spark, tmp_path):
+    long = "<p>" + "made up " * 200
+    rows = [(1, "http://a.example/", long)] * 3 + [(2, None, long), (None, None, long), (None, "http://b.example/", "x"), (3, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = web_archive.read_archives(web_archive.write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert collections.Counter((r.page_id, r.record_type, r.refers_to) for r in found) == {
+        (1, "revisit", 2): 3, (2, "response", None): 1, (None, "response", None): 2, (3, "response", None): 1}
+
+
+def test_every_training_word_has_a_learned_class_and_scores_follow_from_it(spark):
+    rnd = random.Random(2)
+    kinds = {k: [f"{k}{i}x{i % 7}" for i in range(1200)] for k in "abc"}
+    made = [" ".join(rnd.choice(kinds["abc"[i % 3]]) for i in range(rnd.randint(0, 60))) for _ in range(600)]
+    table = stored(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), "tests")
+    model = class_model.train(table.filter("doc_id < 500"))
+    n = collections.Counter(w for t in made[:500] for w in t.split())
+
+    def classes(names):
+        hashes, _, endings = class_model._words(pa.array(names))
+        return model.classes.find(hashes, endings), class_model._place(hashes)
+
+    (unit, of), place = classes(list(n))
+    assert len(n) > 2500 and (model.classes.places[place[unit >= class_model.FREQUENT]] < class_model.CLASSES).all()
+    mass = np.log10(1 + np.bincount(of, np.array(list(n.values())) + 1.0, class_model.CLASSES))
+    for r in class_model.score(table, model).collect():
+        names = made[r.doc_id].split()
+        row = [class_model.CLASSES - 1, *(classes(names)[0][1] if names else []), class_model.CLASSES - 1]
+        expected = sum(model.transitions[a, b] for a, b in zip(row[:-1], row[1:])) + sum(
+            math.log10(n[w] + 1) - mass[c] for w, c in zip(names, row[1:]))
+        assert r.score == pytest.approx(expected)
