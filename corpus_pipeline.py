@@ -18,51 +18,59 @@ from cohortlens.llm.tables import read, stored
 from cohortlens.sources import storage
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected (doc_id)."""
-    ids = rejected.select(F.col("doc_id").alias("rejected id")).distinct()
-    return docs.join(ids, docs["doc_id"] == F.col("rejected id"), "left_anti")
+#: Names a row within a stage; ids may be null or shared.
+KEY = "row key"
+#: A document whose language is less likely than not is in none.
+LEAST_SCORE = 0.5
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own.  Stages read written files, which give the same numbers every time."""
+    return docs.withColumn(KEY, F.monotonically_increasing_id())
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents but for the rejected rows (doc_id, holding their keys)."""
+    keys = rejected.select(F.col("doc_id").alias("rejected key")).distinct()
+    return keyed.join(keys, F.col(KEY) == F.col("rejected key"), "left_anti").drop(KEY)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter.
+    """Drop documents in no language: null texts, those without a letter, and those that no language fits.
 
-    All others are kept, whatever their language, also when no document has a
-    ``lang`` to learn from.
+    All others are kept, whatever their language.  When no document has a
+    ``lang`` to learn from, every text with a letter is kept.
     """
-    model = language.learn(docs)
+    keyed = _keyed(docs)
+    texts = keyed.select(F.col(KEY).alias("doc_id"), "text", "lang")
+    model = language.learn(texts)
     if not model.families:
         return docs.filter(language.has_letter(F.col("text")))
-    found = language.predict(docs, model)
-    return _without(docs, found.filter(F.col("lang_pred") == language.UNKNOWN))
+    found = language.predict(texts, model)
+    return _without(keyed, found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of each repeated one."""
-    kept = _without(docs, near_copies.near_copies(docs).filter("not kept"))
-    repeated = docs.groupBy(F.col("doc_id").alias("repeated id")).count().filter("count > 1").select("repeated id")
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id").eqNullSafe(F.col("repeated id"))
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    """Keep the first document of each group of near copies, repeated rows included."""
+    keyed = _keyed(docs)
+    return _without(keyed, near_copies.near_copies(keyed, id_col=KEY).filter("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold at least half of a benchmark item."""
-    return _without(docs, benchmark_overlap.benchmark_overlap(docs, read(spark, data_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, benchmark_overlap.benchmark_overlap(keyed, read(spark, data_dir, "benchmark"), id_col=KEY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their share of the mix."""
-    sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing")
+    keyed = _keyed(docs)
+    sizes = stored(keyed.select(F.col(KEY).alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size")), "mixing")
     mix = mixing.mix_sources(sizes, mixing.repeating_weights(sizes), 1.5, 2.0)
-    # Rows that share an id are repeated alike.
-    times = mix.groupBy(F.col("doc_id").alias("mixed id")).agg(F.max("copies").alias("mixed copies")).filter(
-        "`mixed copies` > 0")
-    repeated = docs.join(times, docs["doc_id"].eqNullSafe(F.col("mixed id")))
+    times = mix.filter("copies > 0").select(F.col("doc_id").alias("mixed key"), F.col("copies").alias("mixed copies"))
+    repeated = keyed.join(times, F.col(KEY) == F.col("mixed key"))
     return repeated.withColumn("mixed copies", F.explode(F.sequence(F.lit(1), "mixed copies"))).select(
-        *[docs[f"`{c}`"] for c in docs.columns])
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
