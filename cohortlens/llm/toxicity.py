@@ -70,7 +70,7 @@ def training_labels(labels: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _minimise(slope_of: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int,
-              memory: int = 8) -> np.ndarray:
+              memory: int = 5) -> np.ndarray:
     """Descend by limited-memory quasi-Newton steps; ``slope_of`` gives the value and its slope."""
     value, slope = slope_of(x)
     past: list[tuple[np.ndarray, np.ndarray]] = []
@@ -121,8 +121,16 @@ def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
     if not 0 < y.sum() < len(y):
         return FactorizationMachine(bias, weights, factors)
 
-    buckets, term, have = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    row, n, count = np.repeat(np.arange(len(y)), sizes), len(y), len(buckets)
+    flat = terms.flatten().to_numpy()
+    del table, terms
+    # Numbers of terms through a table of all buckets, which takes less memory than sorting their occurrences.
+    have = np.bincount(flat, minlength=1 << BUCKET_BITS)
+    buckets = np.flatnonzero(have)
+    number = np.zeros(1 << BUCKET_BITS, np.int32)
+    number[buckets] = np.arange(len(buckets))
+    term, have = number[flat], have[buckets]
+    del flat
+    row, n, count = np.repeat(np.arange(len(y), dtype=np.int32), sizes), len(y), len(buckets)
     expected = have * y.mean()
     telling = np.abs(np.bincount(term, y[row], count) - expected) / np.sqrt(expected + 1)
     penalty, factor_penalty = PENALTY / np.maximum(telling ** 3, 0.01), FACTOR_PENALTY * (1 + COMMON / have)
@@ -140,15 +148,17 @@ def fit(texts: DataFrame, seed: int = 0) -> FactorizationMachine:
 
     def pairs(flat: np.ndarray) -> tuple[float, np.ndarray]:
         v = flat.reshape(FACTORS, count)
-        held = [f[term] for f in v]
-        sums = [np.bincount(row, h, n) for h in held]
-        value, error = loss(alone + 0.5 * sum(s * s - np.bincount(row, h * h, n) for s, h in zip(sums, held)))
-        own = np.bincount(term, error[row], count)
-        pull = factor_penalty * v
-        slope = [np.bincount(term, (error * s)[row], count) - own * f for s, f in zip(sums, v)]
-        return value + 0.5 * (pull * v).sum(), (np.array(slope) + pull).ravel()
-
-    random = np.random.default_rng(seed).normal(0, 0.05, FACTORS * count)
+        sums = [np.bincount(row, f[term], n) for f in v]
+        value, error = loss(alone + 0.5 * sum(s * s - np.bincount(row, (f * f)[term], n) for s, f in zip(sums, v)))
+        own = np.bincount(term, error.astype(np.float32)[row], count)
+        slope = factor_penalty * v
+        value += 0.5 * float((slope * v).sum())
+        for k, s in enumerate(sums):
+            slope[k] += np.bincount(term, (error * s).astype(np.float32)[row], count) - own * v[k]
+        return value, slope.ravel()
+
+    factor_penalty = factor_penalty.astype(np.float32)
+    random = np.random.default_rng(seed).normal(0, 0.05, FACTORS * count).astype(np.float32)
     weights[buckets] = x[1:]
     factors[:, buckets] = _minimise(pairs, random, 60).reshape(FACTORS, count)
     return FactorizationMachine(float(x[0]), weights, factors)
