@@ -27,8 +27,11 @@ _ONLY = ("This program is free software; you can redistribute it and/or modify i
          "License version {0} as published by the Free Software Foundation.")
 #: Notices, standard headers and titles by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": ["This program is licensed under the GNU Affero General Public License, version 3",
+                 _GNU.format("program", "Affero ", 3), "GNU Affero General Public License Version 3, 19 November 2007"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license"],
     "CC-BY-4.0": ["This work is licensed under CC BY 4.0",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License",
                   "Creative Commons Attribution 4.0 International Public License"],
@@ -38,23 +41,29 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["This work is licensed under CC BY-SA 4.0",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
                      "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Licensed under the Creative Commons CC0 1.0 Universal License"],
     "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2", _GNU.format("program", "", 2),
                 _ONLY.format(2), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": ["This program is licensed under the GNU General Public License, version 3", _GNU.format("program", "", 3),
                 _ONLY.format(3), "GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["Released under the ISC License"],
+    "LGPL-2.1": ["This library is licensed under the GNU Lesser General Public License, version 2.1",
+                 _GNU.format("library", "Lesser ", 2.1), "GNU Lesser General Public License Version 2.1, February 1999"],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3",
                  _GNU.format("library", "Lesser ", 3), "GNU Lesser General Public License Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0",
                 "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
                 "Mozilla Public License Version 2.0"],
+    "Unlicense": ["Released into the public domain under the Unlicense License"],
 }
 SIMILARITY = 0.6
-#: Longer templates are whole licence files and compared with whole texts.
+#: Longer templates are whole licence files, laid where a text shares most of their phrases.
 WINDOW_TERMS = 400
+PHRASE_TERMS = 4
 _CUE = r"(?i)licen[sc]e|copyright|spdx"
 #: Names and versions that a notice must share with its template, and words that make another licence of it.
-_NAME = re.compile(r"\d.*|by(-..)?|apache|attribution.*|bsd.*|gnu|lesser|mit|mozilla")
+_NAME = re.compile(r"\d.*|by(-..)?|apache|attribution.*|bsd.*|cc0|gnu|isc|lesser|mit|mozilla|unlicense")
 _OTHER = {"affero", "lesser"}
 _TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -81,6 +90,14 @@ def _is_cue(term: str) -> bool:
     return term.startswith(("license", "copyright", "spdx"))
 
 
+def _phrases(words: list[str]) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[k:] for k in range(PHRASE_TERMS)))
+
+
+def _others(words: list[str]) -> Counter:
+    return Counter(t for t in words if t in _OTHER)
+
+
 class Matcher:
     """Finds the template that a text or a part of it is most like."""
 
@@ -89,11 +106,16 @@ class Matcher:
         seen = Counter(t for _, words in known for t in set(words))
         self.idf = {t: math.log((1 + len(known)) / n) + 1 for t, n in seen.items()}
         self.rare = math.log(1 + len(known)) + 1
-        self.whole, self.at_cue = [], {}
+        self.whole, self.phrases, self.at_cue = [], {}, {}
         for name, words in known:
             vector = self.vector(words)
             if len(words) > WINDOW_TERMS:
-                self.whole.append((name, len(words), vector))
+                # Phrases that a template repeats don't tell where in it a text is.
+                often = Counter(_phrases(words))
+                for at, phrase in enumerate(_phrases(words)):
+                    if often[phrase] == 1:
+                        self.phrases.setdefault(phrase, []).append((len(self.whole), at))
+                self.whole.append((name, len(words), vector, _others(words)))
                 continue
             names = {t for t in words if _NAME.fullmatch(t)} if len(words) < 100 else set()
             for at, term in enumerate(words):
@@ -108,8 +130,10 @@ class Matcher:
     def best(self, text: str) -> tuple[str | None, float | None]:
         """Licence and similarity, or nulls; ties go by name.
 
-        A template is laid over the text so that a word on licensing in it meets
-        the same word of the text, for each such pair.
+        A notice is laid over the text so that a word on licensing in it meets the
+        same word of the text, for each such pair.  A whole licence is laid where
+        most of its phrases meet the text's, however long the rest of the text is.
+        A notice with "not" before its word on licensing states no licence.
         """
         words, found = terms(text), []
 
@@ -118,11 +142,16 @@ class Matcher:
             if similarity >= SIMILARITY:
                 found.append((-similarity, name))
 
-        fitting = [(name, vector) for name, n, vector in self.whole if n / 2 <= len(words) <= 2 * n]
-        if fitting:
-            mine = self.vector(words)
-            for name, vector in fitting:
-                compare(name, mine, vector)
+        meeting = Counter((k, i - at) for i, phrase in enumerate(_phrases(words)) for k, at in self.phrases.get(phrase, ()))
+        places = {}
+        for (k, start), n in meeting.items():
+            places[k] = max(places.get(k, (0, 0)), (n, -start))
+        for k, (_, before) in places.items():
+            name, n, vector, others = self.whole[k]
+            window = words[max(0, -before):max(0, n - before)]
+            # A licence that speaks more often of another one than the template does is that other one.
+            if _others(window) <= others:
+                compare(name, self.vector(window), vector)
         for i, term in enumerate(words):
             if not _is_cue(term):
                 continue
@@ -131,6 +160,8 @@ class Matcher:
                 span = max(0, i - at), i - at + n
                 if span not in windows:
                     windows[span] = self.vector(words[slice(*span)])
+                if n < 100 and "not" in words[max(0, i - at - 1):i]:
+                    continue
                 if names <= windows[span].keys() and _OTHER & windows[span].keys() <= vector.keys():
                     compare(name, windows[span], vector)
         return (min(found)[1], -min(found)[0]) if found else (None, None)

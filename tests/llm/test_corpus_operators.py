@@ -297,7 +297,7 @@ def test_licences_by_full_text_header_tag_and_inside_long_lines():
     templates = licences.standard_templates()
     matcher = licences.Matcher(templates)
     full = {name: texts[-1] for name, texts in templates.items() if len(texts[-1]) > 500}
-    assert len(full) == 7 and {name: matcher.best(text)[0] for name, text in full.items()} == {n: n for n in full}
+    assert len(full) == 12 and {name: matcher.best(text)[0] for name, text in full.items()} == {n: n for n in full}
     for name, text in full.items():
         assert matcher.best(" ".join(text.split()))[0] == name
     untitled = full["MIT"][full["MIT"].index("Permission"):]
@@ -312,10 +312,27 @@ def test_licences_by_full_text_header_tag_and_inside_long_lines():
                        (f"{filler}Released under the MIT License. {filler}", "MIT"), (filler + "a licence to fish", None),
                        (filler + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), (filler + "Licensed under CC BY-ND 4.0.", None),
                        ("Licensed under the Educational Community License, Version 2.0", None),
-                       ("Licensed under the GNU Affero General Public License, version 3", None)]:
+                       ("Licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+                       ("Not licensed under the MIT License.", None)]:
         assert matcher.best(text)[0] == name, text
 
 
+def test_close_licences_and_licences_within_longer_files():
+    templates = licences.standard_templates()
+    matcher = licences.Matcher(templates)
+    full = {name: texts[-1] for name, texts in templates.items() if len(texts[-1]) > 500}
+    # Made up for this test: the licence differs from its model by its name, as the real one nearly does.
+    affero = full["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC").replace(
+        "29 June", "19 November").replace("GNU General Public", "GNU Affero General Public")
+    assert matcher.best(affero)[0] == "AGPL-3.0"
+    untitled = full["Apache-2.0"][full["Apache-2.0"].index("TERMS AND CONDITIONS"):]
+    other = "each of these words has nothing to do with the rest " * 400
+    for before, after in [("", other), (other, ""), (other, other)]:
+        assert matcher.best(before + untitled + after)[0] == "Apache-2.0"
+        for name in ("LGPL-2.1", "BSD-2-Clause", "ISC", "CC0-1.0", "GPL-2.0"):
+            assert matcher.best(before + full[name] + after)[0] == name
+
+
 def test_exchange_ends_where_no_move_helps():
     rnd = np.random.default_rng(6)
     pairs = rnd.poisson(rnd.gamma(0.3, 30, (12, 12))).astype(np.float32)
