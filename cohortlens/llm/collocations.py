@@ -9,6 +9,12 @@ that do so misses none, and a second pass counts it over all texts, exactly.
 The union is passed on as a bit filter of fixed size.  Phrases that slip through
 it are counted too and fall short of the support in the end, so a full filter
 costs work and changes no result.
+
+Phrases are counted by their 64-bit hashes, so that what each shard reports of
+each phrase is a few bytes.  With a hundred million phrases, two of them share a
+hash, and would be counted as one, in 3 of 10,000 corpora.  Along with its count,
+a phrase carries a mark of one piece of text that it occurs in.  A last pass
+spells the frequent phrases out where a piece has their mark.
 """
 
 from __future__ import annotations
@@ -176,39 +182,71 @@ def _frequent_here(languages: list[str], sizes: np.ndarray, support: int, shard_
 
             for _ in _grow(shard, wanted):
                 while beyond:
-                    yield pa.record_batch([pa.array(x) for x in beyond.pop()], ["phrase", "beyond"])
+                    yield pa.record_batch([pa.array(x) for x in beyond.pop()], ["hash", "beyond"])
 
     return run
 
 
+def _has(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _in(bits: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    return lambda hashes, _: _has(bits, hashes >> np.uint64(64 - FILTER_BITS))
+
+
+def _marks(shard: Shard) -> np.ndarray:
+    """16 bits for each word that depend on the words of its piece, and so are alike in every shard."""
+    starts = np.flatnonzero(np.diff(shard.piece, prepend=-1))
+    marks = mix(np.add.reduceat(shard.words, starts)) >> np.uint64(48) if len(starts) else shard.words
+    return np.repeat(marks.astype(np.uint16), np.diff(np.append(starts, len(shard.words))))
+
+
 def _count(languages: list[str], bits: np.ndarray, shard_bytes: int):
-    """How often each phrase occurs whose hash is in the filter; the empty phrase counts all words."""
-    names = pa.array(languages, pa.string())
+    """How often each phrase occurs whose hash is in the filter, and the mark of a piece with it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, languages, shard_bytes, False):
+            marks = _marks(shard)
+            for _, places, hashes in _grow(shard, _in(bits)):
+                for same in _slices(hashes):
+                    found, at, n = np.unique(hashes[same], return_index=True, return_counts=True)
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n),
+                                           pa.array(marks[places[same[at]]].astype(np.int32))], ["hash", "n", "mark"])
+
+    return run
+
 
-    def wanted(hashes: np.ndarray, _) -> np.ndarray:
-        cell = hashes >> np.uint64(64 - FILTER_BITS)
-        return bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
+def _spell(languages: list[str], frequent: np.ndarray, marked: np.ndarray, shard_bytes: int):
+    """The words of frequent phrases in pieces with their mark; the empty phrase, without a hash, counts all words."""
+    names = pa.array(languages, pa.string())
+    columns = ["hash", "lang", "phrase", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, languages, shard_bytes, True):
             totals = np.bincount(shard.language, minlength=len(languages))
-            yield pa.record_batch([names, pa.array([""] * len(names)), pa.array(totals)], ["lang", "phrase", "n"])
-            for words, places, hashes in _grow(shard, wanted):
-                for same in _slices(hashes):
-                    _, at, n = np.unique(hashes[same], return_index=True, return_counts=True)
-                    for k in range(0, len(at), BATCH_PHRASES):
-                        some = places[same[at[k:k + BATCH_PHRASES]]]
-                        phrases = strings(shard.raw, shard.first[some], shard.last[some + words - 1])
-                        yield pa.record_batch([names.take(pa.array(shard.language[some])), phrases.cast(pa.string()),
-                                               pa.array(n[k:k + BATCH_PHRASES])], ["lang", "phrase", "n"])
+            yield pa.record_batch([pa.nulls(len(names), pa.int64()), names, pa.array([""] * len(names)), pa.array(totals)],
+                                  columns)
+            marks = _marks(shard)
+            for words, places, hashes in _grow(shard, _in(frequent)):
+                mark = marks[places].astype(np.uint64)
+                here = _has(marked, hashes >> np.uint64(64 - FILTER_BITS) ^ mark)
+                here[here] = _has(marked, hashes[here] & np.uint64((1 << FILTER_BITS) - 1) ^ mark[here])
+                found, at = np.unique(hashes[here], return_index=True)
+                places = places[here][at]
+                for k in range(0, len(at), BATCH_PHRASES):
+                    some = places[k:k + BATCH_PHRASES]
+                    phrases = strings(shard.raw, shard.first[some], shard.last[some + words - 1])
+                    yield pa.record_batch([pa.array(found[k:k + BATCH_PHRASES].view(np.int64)),
+                                           names.take(pa.array(shard.language[some])), phrases.cast(pa.string()),
+                                           pa.nulls(len(some), pa.int64())], columns)
 
     return run
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for each hash's first ``FILTER_BITS`` bits."""
-    cell = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
-    found = phrases.select(cell.alias("cell")).groupBy(F.shiftright("cell", 3).alias("byte")).agg(
+def _filter_of(phrases: DataFrame, *cells: str) -> np.ndarray:
+    """A filter of ``2 ** FILTER_BITS`` bits with those set that the expressions ``cells`` name."""
+    found = phrases.select(F.explode(F.array(*map(F.expr, cells))).alias("cell")).groupBy(
+        F.shiftright("cell", 3).alias("byte")).agg(
         F.expr("bit_or(shiftleft(1, cast(cell % 8 as int)))").alias("bits")).toArrow()
     bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     bits[found["byte"].to_numpy()] = found["bits"].to_numpy()
@@ -230,12 +268,19 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, shard_bytes: int =
         return docs.sparkSession.createDataFrame([], "lang string, phrase string, n long")
     # Small files are read together, so that shards aren't smaller than they need be.
     rows = rows.coalesce(max(1, round(sizes.sum() / (1.5 * shard_bytes))))
-    reported = rows.mapInArrow(_frequent_here(languages, sizes, support, shard_bytes), "phrase long, beyond double")
-    candidates = reported.groupBy("phrase").agg(F.sum("beyond").alias("beyond")).filter(
+    reported = rows.mapInArrow(_frequent_here(languages, sizes, support, shard_bytes), "hash long, beyond double")
+    candidates = reported.groupBy("hash").agg(F.sum("beyond").alias("beyond")).filter(
         F.col("beyond") >= (1 - LOWERED) * support - 1e-6)
-    counted = rows.mapInArrow(_count(languages, _filter_of(candidates), shard_bytes), "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
-        (F.col("n") >= support) | (F.col("phrase") == ""))
+    first, last = f"shiftrightunsigned(hash, {64 - FILTER_BITS})", f"(hash & {(1 << FILTER_BITS) - 1}L)"
+    counted = rows.mapInArrow(_count(languages, _filter_of(candidates, first), shard_bytes), "hash long, n long, mark int")
+    frequent = stored(counted.groupBy("hash").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(
+        F.col("n") >= support), "collocations")
+    marked = _filter_of(frequent, f"{first} ^ mark", f"{last} ^ mark")
+    spelt = rows.mapInArrow(_spell(languages, _filter_of(frequent, first), marked, shard_bytes),
+                            "hash long, lang string, phrase string, words long")
+    spelt = spelt.groupBy("hash", "lang", "phrase").agg(F.sum("words").alias("words"))
+    return spelt.join(frequent, "hash", "left").select("lang", "phrase", F.coalesce("words", "n").alias("n")).filter(
+        "n is not null")
 
 
 def collocations(frequent: DataFrame, top: int = TOP) -> DataFrame:
