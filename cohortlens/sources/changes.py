@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NEW, CHANGED, VANISHED = "new", "changed", "vanished"
@@ -18,18 +18,17 @@ def extract_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str], i
     these keys, ``vanished`` if the later one has none, else ``changed``.  Nulls are
     equal to each other.
 
-    Rows are compared by digests, so those that stay as they are, most of an
-    extract, are shuffled without their texts and combined before that.
+    All rows with the same keys meet in one task, so each row is shuffled once.
+    They are sorted before: like rows lie together and take half the space.
     """
     columns = [c for c in later.columns if c not in ignored]
-    # Named fields tell a null in one column from a null in another.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
-    key = F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256)).alias("key")
     both = earlier.select(*columns, F.lit(-1).alias("side")).unionByName(later.select(*columns, F.lit(1).alias("side")))
-    rows = both.select(key, digest, "side")
-    copies = rows.groupBy("key", "digest").agg(F.sum("side").alias("copies")).where("copies != 0")
-    present = rows.groupBy("key").agg(F.min("side").alias("first"), F.max("side").alias("last"))
-    change = F.when(F.col("first") == 1, NEW).when(F.col("last") == -1, VANISHED).otherwise(CHANGED)
-    changes = copies.join(present, "key").select("digest", "copies", change.alias("change"))
-    texts = both.select(digest, *columns).join(changes.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
-    return texts.join(changes, "digest").drop("digest")
+    alike = both.sortWithinPartitions(F.xxhash64(*([c for c in columns if c not in keys] or columns)))
+    # A sum of doubles, exact here: Spark drops the sort before a sum of whole numbers.
+    counted = alike.repartition(*keys).groupBy(*columns).agg(
+        F.sum(F.col("side").cast("double")).cast("long").alias("copies"),
+        F.min("side").alias("first side"), F.max("side").alias("last side"))
+    same_keys = Window.partitionBy(*keys)
+    change = F.when(F.min("first side").over(same_keys) == 1, NEW).when(
+        F.max("last side").over(same_keys) == -1, VANISHED).otherwise(CHANGED)
+    return counted.withColumn("change", change).where("copies != 0").select(*columns, "copies", "change")

@@ -102,3 +102,12 @@ def test_changes_turn_the_earlier_extract_into_the_later(spark):
     assert {tuple(r) for r in found.collect()} == {
         (1, 1, "a", -1, "changed"), (2, 1, "b", 1, "changed"), (3, 1, "x", -1, "vanished"), (4, None, "n", -1, "changed"),
         (4, None, None, 1, "changed"), (6, 2, "", 2, "new")}
+
+
+def test_changes_shuffle_each_row_once_and_like_rows_together(spark):
+    rows = spark.createDataFrame([(1, 1, "a")], "id int, term int, first string")
+    found = extract_changes(rows, rows.limit(0), ["id", "term"])
+    assert [tuple(r) for r in found.collect()] == [(1, 1, "a", -1, "vanished")]
+    plan = extract_changes(rows, rows, ["id", "term"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort [xxhash64(" in plan
