@@ -37,6 +37,8 @@ SHARD_BYTES = 16 << 20
 #: Phrases that leave a task together.
 BATCH_PHRASES = 1 << 16
 FILTER_BITS = 27
+#: Hashes that are worked on at once, so that what is needed in between stays small.
+AT_ONCE = 1 << 18
 
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -124,8 +126,8 @@ def _slices(hashes: np.ndarray) -> Iterator[np.ndarray]:
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     """``values`` scrambled where they are, some at a time."""
-    for k in range(0, len(values), 1 << 18):
-        values[k:k + (1 << 18)] = mix(values[k:k + (1 << 18)])
+    for k in range(0, len(values), AT_ONCE):
+        values[k:k + AT_ONCE] = mix(values[k:k + AT_ONCE])
     return values
 
 
@@ -142,12 +144,16 @@ def _grow(shard: Shard, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray])
     places = np.arange(count, dtype=np.int32)
     for n in range(1, MAX_WORDS + 1):
         good = wanted(hashes, places)
-        places, hashes = places[good], hashes[good]
+        places = places[good]
+        hashes = hashes[good]
         yield n, places, hashes
-        fits = np.zeros(count + 1, bool)
+        fits = np.zeros(count, bool)
         fits[places] = True
-        longer = fits[places + 1] & (places + n < count)
-        longer[longer] = shard.piece[places[longer]] == shard.piece[places[longer] + n]
+        # Whether the phrase at a place can have one more word: bytes for all places, no numbers.
+        room = max(count - n, 0)
+        fits[:room] = fits[1:room + 1] & (shard.piece[:room] == shard.piece[n:])
+        fits[room:] = False
+        longer = fits[places]
         places = places[longer]
         hashes = hashes[longer]
         hashes *= np.uint64(0xD1342543DE82EF95)
@@ -186,8 +192,11 @@ def _count(languages: list[str], bits: np.ndarray, shard_bytes: int):
     names = pa.array(languages, pa.string())
 
     def wanted(hashes: np.ndarray, _) -> np.ndarray:
-        cell = hashes >> np.uint64(64 - FILTER_BITS)
-        return bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
+        good = np.empty(len(hashes), bool)
+        for k in range(0, len(hashes), AT_ONCE):
+            cell = hashes[k:k + AT_ONCE] >> np.uint64(64 - FILTER_BITS)
+            good[k:k + AT_ONCE] = bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
+        return good
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, languages, shard_bytes, True):
@@ -201,6 +210,8 @@ def _count(languages: list[str], bits: np.ndarray, shard_bytes: int):
                         phrases = strings(shard.raw, shard.first[some], shard.last[some + words - 1])
                         yield pa.record_batch([names.take(pa.array(shard.language[some])), phrases.cast(pa.string()),
                                                pa.array(n[k:k + BATCH_PHRASES])], ["lang", "phrase", "n"])
+            # The next shard is built before these names are given anew.
+            del shard, places, hashes
 
     return run
 

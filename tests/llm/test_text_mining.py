@@ -9,9 +9,11 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import collocations, packing, spelling
@@ -169,3 +171,18 @@ def test_empty_tables(spark, docs):
     assert spelling.spelling_variants(spelling.count_words(none)).count() == 0
     assert collocations.collocations(collocations.frequent_phrases(none)).count() == 0
     assert packing.pack(stored(packing.pieces(none, path, 128, "n"), "tests")).count() == 0
+
+
+def test_counting_phrases_takes_little_memory_for_each_word():
+    words = np.random.default_rng(1).integers(0, 5000, 2_000_000)
+    texts = [" ".join(f"w{k}" for k in part.tolist()) for part in np.split(words, 100)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    nothing = np.zeros(1 << collocations.FILTER_BITS - 3, np.uint8)
+    tracemalloc.start()
+    try:
+        found = [b.to_pylist() for b in collocations._count(["en"], nothing, 1 << 30)(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [[{"lang": "en", "phrase": "", "n": len(words)}]]
+    assert peak < 52 * len(words)
