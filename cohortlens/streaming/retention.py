@@ -26,7 +26,7 @@ is how the labels table is updated in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -57,9 +57,6 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
-STUDENT_COLUMNS = ["cohort", "student_id", "profiled", "status", "outcome", "multiplicity",
-                   "entry_admit_type", "entry_admit_term", "entry_academic_year", "entry_rows"]
-
 
 def read_history_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
                         ) -> DataFrame:
@@ -78,33 +75,26 @@ def marked_rows(rows: DataFrame, spec: CohortSpec, rules: C.RetentionRules = C.D
 
 
 def student_rows(cells: DataFrame, rules: C.RetentionRules = C.DEFAULT_RULES) -> DataFrame:
-    """Per student in ``cells``: one labels row (entry_rows 0) and one row per entry-row kind."""
-    labelled = C.labelled_cells(cells, rules)
-    profile = C.student_profile(labelled)
-    label_rows = profile.select(
+    """Per student in ``cells``: one labels row (entry_rows 0) and one row per cell of entry rows."""
+    # One cell of each student also gives the labels row, so the profile is computed only once.
+    place = F.row_number().over(Window.partitionBy(*C.KEYS).orderBy("term"))
+    labelled = C.labelled_cells(cells.withColumn("labels_row", place == 1), rules)
+    n = F.col("n").cast("long")
+    none = F.lit(0).cast("long")
+    rows = F.when(~F.col("entry"), F.array(none)).when(F.col("labels_row"), F.array(none, n)).otherwise(F.array(n))
+    each = labelled.where(F.col("labels_row") | F.col("entry")).withColumn("entry_rows", F.explode(rows))
+    is_entry = F.col("entry_rows") > 0
+    return each.select(
         *C.KEYS,
         F.col("complete").alias("profiled"),
         "status",
         "outcome",
         "multiplicity",
-        F.lit(None).cast("string").alias("entry_admit_type"),
-        F.lit(None).cast("int").alias("entry_admit_term"),
-        F.lit(None).cast("int").alias("entry_academic_year"),
-        F.lit(0).cast("long").alias("entry_rows"),
-    )
-    entries = (
-        labelled.where("entry")
-        .groupBy(*C.KEYS, "entry_admit_type", "entry_admit_term",
-                 F.col("academic_year").alias("entry_academic_year"))
-        .agg(
-            F.max("complete").alias("profiled"),
-            F.max("status").alias("status"),
-            F.max("outcome").alias("outcome"),
-            F.max("multiplicity").alias("multiplicity"),
-            F.sum("n").cast("long").alias("entry_rows"),
-        )
+        F.when(is_entry, F.col("entry_admit_type")).alias("entry_admit_type"),
+        F.when(is_entry, F.col("entry_admit_term")).alias("entry_admit_term"),
+        F.when(is_entry, F.col("academic_year")).alias("entry_academic_year"),
+        "entry_rows",
     )
-    return label_rows.unionByName(entries.select(*STUDENT_COLUMNS))
 
 
 def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -172,8 +162,10 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     log_schema = StructType([*cells.schema.fields, StructField("batch_id", LongType())])
     log = spark.read.schema(log_schema).parquet(f"{state_dir}/cells").where(
         (F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
+    # Dealt out by student, the cells are merged and profiled without another shuffle.
     merged = (
         left_join_null_safe(log, touched, C.KEYS, "left_semi")
+        .repartition(*C.KEYS)
         .groupBy(*C.CELL_KEYS)
         .agg(F.sum("n").cast("long").alias("n"))
     )

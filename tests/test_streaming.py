@@ -53,3 +53,15 @@ def test_restart_resumes_without_loss_or_doubling(spark):
         map(tuple, expected.select(*cols).collect()), key=repr)
     snap = S.current_snapshot(spark, table).agg(F.sum("weight")).first()[0]
     assert snap == 15
+
+
+def test_students_are_profiled_in_one_pass(spark):
+    _, _, spec, _ = build_fixture_a(spark)
+    cells = C.cell_counts(S.marked_rows(spark.createDataFrame(history_rows(), HISTORY_DDL), spec))
+    cells = spark.createDataFrame(cells.collect(), cells.schema)
+    found = S.student_rows(cells)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    students = sorted(map(tuple, cells.select(*C.KEYS).distinct().collect()))
+    assert sorted(map(tuple, found.where("entry_rows = 0").select(*C.KEYS).collect())) == students
+    entries = cells.where("entry").agg(F.sum("n")).first()[0]
+    assert entries and found.agg(F.sum("entry_rows")).first()[0] == entries
