@@ -26,7 +26,7 @@ is how the labels table is updated in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -97,6 +97,20 @@ def student_rows(cells: DataFrame, rules: C.RetentionRules = C.DEFAULT_RULES) ->
     )
 
 
+STATUSES = [C.DROP, C.STOP_OUT, C.RETAINED]
+OUTCOMES = [C.NOT_RETAINED, C.RETAINED]
+
+
+def _place(column: str, values: list[str]) -> Column:
+    """Place of the column's value in ``values``, from 1; 0 for NULL."""
+    return F.coalesce(*[F.when(F.col(column) == v, k) for k, v in enumerate(values, 1)], F.lit(0))
+
+
+def _at(place: Column, values: list[str]) -> Column:
+    """The value at a place given by ``_place``."""
+    return F.coalesce(*[F.when(place == k, v) for k, v in enumerate(values, 1)])
+
+
 def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows of the latest batch that touched each student."""
     log = spark.read.parquet(table_dir)
@@ -105,10 +119,17 @@ def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per profiled student with the current status and outcome."""
-    rows = current_rows(spark, table_dir)
-    return rows.where((F.col("entry_rows") == 0) & F.col("profiled")).select(
-        *C.KEYS, "status", "outcome")
+    """One row per profiled student with the current status and outcome.
+
+    Each batch has one labels row per student it touched.  Batch and labels are
+    packed into one number, so the latest is a plain maximum, without a join.
+    """
+    rows = spark.read.parquet(table_dir).where(F.col("entry_rows") == 0)
+    labels = F.when(F.col("profiled"), 1 + _place("status", STATUSES) + 4 * _place("outcome", OUTCOMES)).otherwise(0)
+    latest = rows.groupBy(*C.KEYS).agg(F.max(F.col("batch_id").cast("long") * 16 + labels).alias("latest"))
+    code = F.col("latest") % 16 - 1
+    return latest.where(code >= 0).select(
+        *C.KEYS, _at(code % 4, STATUSES).alias("status"), _at(F.floor(code / 4), OUTCOMES).alias("outcome"))
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -141,6 +162,23 @@ def student_bucket(buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(*C.KEYS), F.lit(buckets)).cast("int")
 
 
+def merged_cells(log: DataFrame, batch_cells: DataFrame) -> DataFrame:
+    """Counts over the whole log for the students in ``batch_cells``.
+
+    The log is dealt out by student once; its cells are then chosen, merged and
+    profiled where they are.  Students without an id match nothing in the join;
+    there is at most one in a cohort, which is always profiled anew.
+    """
+    touched = batch_cells.select(*C.KEYS).distinct().withColumn("touched", F.lit(True))
+    return (
+        log.repartition(*C.KEYS)
+        .join(touched.hint("shuffle_hash"), C.KEYS, "left")
+        .where(F.col("touched") | F.col("student_id").isNull() | F.col("cohort").isNull())
+        .groupBy(*C.CELL_KEYS)
+        .agg(F.sum("n").cast("long").alias("n"))
+    )
+
+
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: str,
                   rules: C.RetentionRules = C.DEFAULT_RULES, buckets: int = STATE_BUCKETS
                   ) -> None:
@@ -158,18 +196,10 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: st
     # A batch without eligible rows writes no file, so the schema is given.
     mine = spark.read.schema(cells.schema).parquet(batch_cells)
     touched_buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
-    touched = mine.select(*C.KEYS).distinct()
     log_schema = StructType([*cells.schema.fields, StructField("batch_id", LongType())])
     log = spark.read.schema(log_schema).parquet(f"{state_dir}/cells").where(
         (F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
-    # Dealt out by student, the cells are merged and profiled without another shuffle.
-    merged = (
-        left_join_null_safe(log, touched, C.KEYS, "left_semi")
-        .repartition(*C.KEYS)
-        .groupBy(*C.CELL_KEYS)
-        .agg(F.sum("n").cast("long").alias("n"))
-    )
-    student_rows(merged, rules).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    student_rows(merged_cells(log, mine), rules).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def start(spark: SparkSession, landing_dir: str, spec: CohortSpec, checkpoint_dir: str,

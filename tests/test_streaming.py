@@ -65,3 +65,33 @@ def test_students_are_profiled_in_one_pass(spark):
     assert sorted(map(tuple, found.where("entry_rows = 0").select(*C.KEYS).collect())) == students
     entries = cells.where("entry").agg(F.sum("n")).first()[0]
     assert entries and found.agg(F.sum("entry_rows")).first()[0] == entries
+
+
+def test_state_is_dealt_out_once_a_batch(spark):
+    _, _, spec, _ = build_fixture_a(spark)
+    rows = history_rows()
+    cells = C.cell_counts(S.marked_rows(spark.createDataFrame(rows, HISTORY_DDL), spec)).collect()
+    log = spark.createDataFrame(cells, "cohort int, student_id long, term int, quarters int, academic_year int, "
+                                "counted boolean, anchor boolean, entry boolean, entry_admit_type string, "
+                                "entry_admit_term int, entry_term_name string, n long")
+    one = cells[0].student_id
+    found = S.student_rows(S.merged_cells(log.union(log), log.where(F.col("student_id") == one)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the log and one of the batch's students.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert {r.student_id for r in found.select("student_id").collect()} == {one}
+
+
+def test_latest_labels_are_read_without_a_join(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "labels")
+    every = [(s, o) for s in [None, *S.STATUSES] for o in [None, *S.OUTCOMES]]
+    schema = "cohort int, student_id long, profiled boolean, status string, outcome string, entry_rows long"
+    old = [(1149, k, True, C.DROP, C.NOT_RETAINED, 0) for k in [*range(len(every)), 98, 99, None]]
+    new = [(1149, k, True, *labels, 0) for k, labels in enumerate(every)] + [(1149, 98, False, None, None, 0)]
+    for batch, rows in enumerate([old, new]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{table}/batch_id={batch}")
+    found = S.current_labels(spark, table)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [(1149, k, *labels) for k, labels in enumerate(every)]
+    expected += [(1149, k, C.DROP, C.NOT_RETAINED) for k in (99, None)]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
