@@ -106,6 +106,22 @@ def test_collocations_equal_counts_of_all_phrases(docs, texts, shard_bytes):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_rare_phrases_in_many_tasks_are_not_passed_on(spark, monkeypatch):
+    # Each text has 50 words of its own and one phrase in common with all others.
+    texts = [" ".join(f"w{k}x{j}" for j in range(50)) + " new york city" for k in range(40)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(20)
+    made, plain = [], type(docs).mapInArrow
+
+    def recorded(self, *args, **more):
+        made.append(plain(self, *args, **more))
+        return made[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    found = {r.phrase: r.n for r in collocations.frequent_phrases(docs, 10, 100).collect()}
+    assert found == {"": 40 * 53, **dict.fromkeys(["new", "york", "city", "new york", "york city", "new york city"], 40)}
+    assert sum(df.count() for df in made) < 1.2 * 40 * 53
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     n = 10 ** 14 + 7
     frequent = spark.createDataFrame([("en", "", n), ("en", "a", 10 ** 12 + 1), ("en", "b", 10 ** 12 + 3),
@@ -186,3 +202,19 @@ def test_counting_phrases_takes_little_memory_for_each_word():
         tracemalloc.stop()
     assert found == [[{"lang": "en", "phrase": "", "n": len(words)}]]
     assert peak < 52 * len(words)
+
+
+def test_counting_known_words_takes_little_memory_for_each_word():
+    names = [f"w{k}" for k in range(5000)]
+    words = np.random.default_rng(1).integers(0, 5000, 2_000_000)
+    texts = [" ".join(f"w{k}" for k in part.tolist()) for part in np.split(words, 100)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    known = collocations._known(pa.table({"lang": ["en"] * len(names), "phrase": names}), ["en"])
+    tracemalloc.start()
+    try:
+        pairs = sum(pa.compute.sum(b["n"]).as_py() for b in collocations._count(["en"], None, 1 << 30, known)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs == len(words) - len(texts)
+    assert peak < 52 * len(words), peak / len(words)
