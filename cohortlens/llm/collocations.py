@@ -31,8 +31,10 @@ TOP = 2000
 #: A phrase goes if a longer one around it has at least this percentage of its occurrences.
 ABSORBED = 100
 UNKNOWN = "und"
-#: Text that a task counts at once, twice as much at most; larger shards repeat fewer phrases.
-SHARD_BYTES = 16 << 20
+#: Text that a task counts at once, twice as much at most; larger shards take more memory and repeat fewer phrases.
+SHARD_BYTES = 6 << 20
+#: Shards of a task, whose counts Spark adds up before it shuffles them.
+TASK_SHARDS = 4
 #: Phrases that leave a task together.
 BATCH_PHRASES = 1 << 16
 FILTER_BITS = 27
@@ -301,8 +303,8 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, shard_bytes: int =
     languages, sizes = [r["lang"] for r in found], np.array([r["size"] or 0 for r in found], float)
     if not languages:
         return docs.sparkSession.createDataFrame([], "lang string, phrase string, n long")
-    # Small files are read together, so that shards aren't smaller than they need be.
-    rows = rows.coalesce(max(1, round(sizes.sum() / (1.5 * shard_bytes))))
+    # Small files are read together, so that tasks don't repeat more phrases than they need.
+    rows = rows.coalesce(max(1, round(sizes.sum() / (TASK_SHARDS * shard_bytes))))
     schema = "lang string, phrase string, n long"
 
     def summed(counts: DataFrame) -> DataFrame:

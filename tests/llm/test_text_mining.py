@@ -218,3 +218,20 @@ def test_counting_known_words_takes_little_memory_for_each_word():
         tracemalloc.stop()
     assert pairs == len(words) - len(texts)
     assert peak < 52 * len(words), peak / len(words)
+
+
+def test_a_task_with_much_text_counts_it_in_small_shards():
+    names = [f"w{k}" for k in range(5000)]
+    words = np.random.default_rng(1).integers(0, 5000, 1_000_000)
+    texts = [" ".join(f"w{k}" for k in part.tolist()) for part in np.split(words, 100)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    known = collocations._known(pa.table({"lang": ["en"] * len(names), "phrase": names}), ["en"])
+    count = collocations._count(["en"], None, collocations.SHARD_BYTES, known)
+    tracemalloc.start()
+    try:
+        pairs = sum(pa.compute.sum(b["n"]).as_py() for b in count(iter([batch] * 8)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs == 8 * (len(words) - len(texts))
+    assert peak < 80 << 20, peak >> 20
